@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tradecast.operators import dashboard, reports, scope, series, serving, stats, stock
-from tradecast.plans import forecast
-from tradecast.session import resolve_as_of
+from tradecast import schemas
+from tradecast.functions import display, rules
+from tradecast.operators import audit, dashboard, ledger, receipts, reports, scope, series, serving, stats, stock
+from tradecast.plans import accuracy, backtest, forecast, importing, payload_forecast, publishing, training
+from tradecast.session import as_of_timestamp, resolve_as_of, run_folder, work_root, write_snapshot
+from tradecast.sources import exports, payloads
 from tradecast.sources.tables import Tables
 
 
@@ -115,6 +118,7 @@ def feature_correlations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def data_profile(spark: SparkSession, location: str) -> DataFrame:
+    work_root(spark)
     sales = _t(spark, location).sugar_sales
     return stats.data_profile(sales, ["quantity_kg", "price_per_kg", "id", "recorded_by"])
 
@@ -243,3 +247,263 @@ def score_requests_stand_in(spark: SparkSession, location: str) -> DataFrame:
 def forecast_demand_stand_in(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return forecast.forecast(t.forecast_requests, t.sugar_sales)
+
+
+# ---------------------------------------------------------------- ledger changes and lookups
+
+def apply_ledger_edits(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the day's edit requests; write the outcomes and the new ledger snapshot."""
+    t = _t(spark, location)
+    outcomes = ledger.edit_outcomes(t.sugar_sales, t.ledger_edits, t.app_users)
+    folder = run_folder(spark, "apply_ledger_edits")
+    outcomes = write_snapshot(outcomes.select("edit_id", "sale_id", "action", "requested_by", "outcome",
+                                              *schemas.BUSINESS_FIELDS, "requested_at"), f"{folder}/outcomes")
+    return write_snapshot(ledger.apply_edits(t.sugar_sales, outcomes), f"{folder}/sugar_sales")
+
+
+def ingest_sales_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Import every uploaded CSV line: parse, reject, append to a new ledger snapshot, notify uploaders."""
+    t = _t(spark, location)
+    folder = run_folder(spark, "ingest_sales_csv")
+    parsed = write_snapshot(ledger.parse_import_lines(t.import_lines), f"{folder}/parsed")
+    importing.append_imports(t.sugar_sales, t.user_notifications, parsed, folder)
+    return parsed.select("upload_id", "line_no", "status", *ledger.IMPORT_FIELDS, "recorded_by")
+
+
+def export_ledger_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Export the whole ledger as quoted CSV, newest sale first, and read it back."""
+    work_root(spark)
+    path = f"{run_folder(spark, 'export_ledger_csv')}/ledger_csv"
+    exports.write_ledger_csv(_t(spark, location).sugar_sales, path)
+    return exports.read_back_ledger_csv(spark, path)
+
+
+def export_monthly_csv(spark: SparkSession, location: str, year="all") -> DataFrame:
+    """Write the monthly report as a five-column CSV file and read it back."""
+    work_root(spark)
+    path = f"{run_folder(spark, 'export_monthly_csv')}/monthly_csv"
+    exports.write_monthly_csv(reports.monthly_sales_report(_t(spark, location).sugar_sales, year), path)
+    return exports.read_back_monthly_csv(spark, path)
+
+
+def display_ledger_columns(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Readable quantity, price, date and record age of every ledger row."""
+    t = _t(spark, location)
+    at = F.lit(as_of_timestamp(_as_of(spark, t, as_of)))
+    s = t.sugar_sales
+    return s.select("id", display.grouped_integer(F.col("quantity_kg")).alias("quantity_text"),
+                    display.shillings(F.col("price_per_kg")).alias("price_text"),
+                    display.day_month_year(F.col("sale_date")).alias("date_text"),
+                    display.record_age(F.col("created_at"), at).alias("age_text"))
+
+
+def search_sales(spark: SparkSession, location: str, text: str = "", season: str | None = None, start=None,
+                 end=None) -> DataFrame:
+    """Ledger search; the default empty text matches every row."""
+    return ledger.search_sales(_t(spark, location).sugar_sales, text, season, start, end)
+
+
+def page_sales(spark: SparkSession, location: str, viewer: int | None = None, page: int = 1,
+               limit: int = 15) -> DataFrame:
+    """One ledger page for a viewer (no viewer: the admin view)."""
+    t = _t(spark, location)
+    return ledger.page_sales(scope.scope_sales(t.sugar_sales, t.app_users, viewer), page, limit)
+
+
+def audit_stored_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Count breaches of every declared rule; write breaching rows to a quarantine folder per table."""
+    from pyspark.sql import Row
+
+    t = _t(spark, location)
+    tables = {name: getattr(t, name) for name in audit.AUDITED}
+    folder = run_folder(spark, "audit_stored_tables")
+    rows = []
+    for name in audit.AUDITED:
+        parts = audit.breach_conditions(name, tables[name], tables)
+        tagged = None
+        for rule, column, bad in parts:
+            b = bad.withColumn("_rule", F.lit(rule)).withColumn("_column", F.lit(column))
+            tagged = b if tagged is None else tagged.unionByName(b)
+        quarantined = write_snapshot(tagged, f"{folder}/quarantine/{name}")
+        counts = {(r["_rule"], r["_column"]): r["n"] for r in
+                  quarantined.groupBy("_rule", "_column").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for rule, column, _ in parts:
+            rows.append(Row(table_name=name, rule=rule, column_name=column, breaches=counts.get((rule, column), 0)))
+    return spark.createDataFrame(rows, "table_name string, rule string, column_name string, breaches bigint")
+
+
+# ---------------------------------------------------------------- receipts
+
+def receipt_image_manifest(spark: SparkSession, location: str) -> DataFrame:
+    return receipts.image_manifest(_t(spark, location).receipt_scans)
+
+
+def extract_receipt_fields(spark: SparkSession, location: str) -> DataFrame:
+    return receipts.extract_fields(_t(spark, location).receipt_scans)
+
+
+def receipts_to_ledger(spark: SparkSession, location: str,
+                       default_market: str = schemas.DEFAULT_MARKET) -> DataFrame:
+    """Ledger rows of confidently read receipts; rejects are kept for review; ok rows join a new ledger."""
+    t = _t(spark, location)
+    scans = t.receipt_scans
+    rows = receipts.to_ledger_rows(receipts.extract_fields(scans), scans, default_market)
+    folder = run_folder(spark, "receipts_to_ledger")
+    rows = write_snapshot(rows, f"{folder}/receipt_rows")
+    rows.filter(F.col("status") != "ok").select("receipt_id", F.col("status").alias("reason")).write.parquet(
+        f"{folder}/review")
+    fresh = receipts.receipt_sales(rows).join(t.sugar_sales.select("id"), "id", "left_anti")
+    t.sugar_sales.unionByName(fresh).write.parquet(f"{folder}/sugar_sales")
+    return rows.drop("uploaded_at")
+
+
+# ---------------------------------------------------------------- JSON payloads
+
+def read_forecast_payloads(spark: SparkSession, location: str) -> DataFrame:
+    """Typed payloads with a status; unparseable bodies go to a quarantine folder."""
+    t = _t(spark, location)
+    typed = payloads.read_payloads(t.request_payloads)
+    folder = run_folder(spark, "read_forecast_payloads")
+    typed = write_snapshot(typed, f"{folder}/payloads")
+    bad = typed.filter(F.col("status") == "invalid_json").select("payload_id")
+    t.request_payloads.join(bad, "payload_id", "left_semi").write.parquet(f"{folder}/quarantine")
+    return typed
+
+
+def _current_model(spark: SparkSession, location: str):
+    path = f"{work_root(spark)}/tradecast/models/demand"
+    try:
+        return training.load_model(spark, path)
+    except Exception:
+        train_demand_model(spark, location)
+        return training.load_model(spark, path)
+
+
+def forecast_from_payloads(spark: SparkSession, location: str) -> DataFrame:
+    """Answer JSON payloads with inline history using the saved model; write nested JSON results."""
+    t = _t(spark, location)
+    model, name, features = _current_model(spark, location)
+    typed = payloads.read_payloads(t.request_payloads)
+    answered = payload_forecast.answer(typed, training.model_scorer(model, features), features)
+    folder = run_folder(spark, "forecast_from_payloads")
+    answered = write_snapshot(answered, f"{folder}/answers")
+    payload_forecast.result_json(answered, features).write.json(f"{folder}/results")
+    return answered.select("payload_id", "status", "real_days", "span_days", "filled_days", "confidence",
+                           "predicted_demand")
+
+
+# ---------------------------------------------------------------- models
+
+def _space(preset: str):
+    return training.FULL if preset == "full" else training.QUICK
+
+
+def train_demand_model(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+    """Train, compare and save the winning demand model with its real name and feature order."""
+    work_root(spark)
+    daily = series.daily_doubles(_t(spark, location).sugar_sales)
+    trained = training.train_models(daily, _space(preset))
+    chosen = trained.chosen
+    features = training.LINEAR_PREDICTORS if chosen == "linear_regression" else training.PREDICTORS
+    path = f"{work_root(spark)}/tradecast/models/demand"
+    training.save_model(trained.models[chosen], chosen, path, features)
+    training.importances(trained).filter(F.col("model") == (
+        chosen if chosen != "gradient_boosting" else "random_forest")).write.mode("overwrite").parquet(
+        f"{path}/importances")
+    n_test = trained.table.filter(F.col("side") == "test").count()
+    rows = [(name, m["n_train"], n_test, m["mae"], m["rmse"], m["r2"], name == chosen)
+            for name, m in trained.metrics.items()]
+    return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, mae double, rmse double, "
+                                       "r2 double, selected boolean")
+
+
+def _train_rows(spark: SparkSession, location: str):
+    work_root(spark)
+    daily = series.daily_doubles(_t(spark, location).sugar_sales)
+    table = training.training_table(daily).checkpoint(eager=True)
+    return table.filter(F.col("side") == "train")
+
+
+def search_forest_model(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+    settings, scores, best, _ = training.search_forest(_train_rows(spark, location), _space(preset))
+    rows = [(d, s, m, sc, i == best) for i, ((d, s, m), sc) in enumerate(zip(settings, scores))]
+    return spark.createDataFrame(rows, "max_depth int, min_split int, min_leaf int, mean_rmse double, "
+                                       "chosen boolean")
+
+
+def search_boosting_model(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+    settings, scores, best, _ = training.search_boosting(_train_rows(spark, location), _space(preset))
+    rows = [(float(r), lv, float(l2), sc, i == best) for i, ((r, lv, l2), sc) in enumerate(zip(settings, scores))]
+    return spark.createDataFrame(rows, "learning_rate double, leaves int, l2 double, mean_rmse double, "
+                                       "chosen boolean")
+
+
+def holdout_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """Holdout metrics of three fixed formulas under the model names, and the selection rule."""
+    work_root(spark)
+    daily = series.daily_doubles(_t(spark, location).sugar_sales)
+    test = training.training_table(daily).filter(F.col("side") == "test")
+    formulas = {
+        "linear_regression": rules.stand_in_model(F.col("lag_1"), F.col("roll_7"), F.col("ema"), F.lit(0)),
+        "random_forest": F.col("lag_7"),
+        "gradient_boosting": F.col("roll_14"),
+    }
+    results = {name: training.metrics(test.withColumn("prediction", f)) for name, f in formulas.items()}
+    chosen = training.select_model(results)
+    rows = [(name, m["n"], m["mae"], m["rmse"], m["r2"], name == chosen) for name, m in results.items()]
+    return spark.createDataFrame(rows, "model string, n bigint, mae double, rmse double, r2 double, "
+                                       "selected boolean")
+
+
+def holdout_comparison(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+    work_root(spark)
+    daily = series.daily_doubles(_t(spark, location).sugar_sales)
+    return training.holdout_comparison(training.train_models(daily, _space(preset)))
+
+
+def feature_importance(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+    work_root(spark)
+    daily = series.daily_doubles(_t(spark, location).sugar_sales)
+    return training.importances(training.train_models(daily, _space(preset)))
+
+
+def forecast_demand(spark: SparkSession, location: str) -> DataFrame:
+    """Answer every forecast request with the saved model (loaded once for the job)."""
+    t = _t(spark, location)
+    model, name, features = _current_model(spark, location)
+    return forecast.forecast(t.forecast_requests, t.sugar_sales, training.model_scorer(model, features), name)
+
+
+def backtest_all_series(spark: SparkSession, location: str, start="2026-01-05", end="2026-12-28",
+                        step_days: int = 7) -> DataFrame:
+    """Weekly as-of forecasts of every series over a year, compared with what was sold."""
+    t = _t(spark, location)
+    model, name, features = _current_model(spark, location)
+    return backtest.backtest(t.sugar_sales, training.model_scorer(model, features), start, end, step_days)
+
+
+# ---------------------------------------------------------------- forecast accuracy and publishing
+
+def backfill_actual_demand(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Actual demand and accuracy of every forecast whose target date has passed; writes a new snapshot."""
+    t = _t(spark, location)
+    filled = accuracy.backfill(t.demand_predictions, t.sugar_sales, _as_of(spark, t, as_of))
+    folder = run_folder(spark, "backfill_actual_demand")
+    preds = write_snapshot(accuracy.merge_backfill(t.demand_predictions, filled), f"{folder}/demand_predictions")
+    return filled.select("id", "actual_demand", "accuracy_score").join(preds.select("id"), "id", "left_semi")
+
+
+def forecast_accuracy_by_month(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    t = _t(spark, location)
+    filled = accuracy.backfill(t.demand_predictions, t.sugar_sales, _as_of(spark, t, as_of))
+    return accuracy.by_month(filled)
+
+
+def publish_forecasts(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Store answered stand-in forecasts and their advice, and send stock alerts."""
+    t = _t(spark, location)
+    at = _as_of(spark, t, as_of)
+    answered = forecast.forecast(t.forecast_requests, t.sugar_sales)
+    folder = run_folder(spark, "publish_forecasts")
+    return publishing.publish(answered, t.forecast_requests, t.app_users, t.demand_predictions,
+                              t.stock_recommendations, t.user_notifications, at, folder)
