@@ -370,13 +370,46 @@ def read_forecast_payloads(spark: SparkSession, location: str) -> DataFrame:
     return typed
 
 
+def _model_home(spark: SparkSession, location: str) -> str:
+    """Model folder of one table location: training on other data never replaces it."""
+    import hashlib
+
+    key = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/tradecast/models/demand-{key}"
+
+
+def _trained(spark: SparkSession, location: str, preset: str = "quick"):
+    """The stored training run of this location, training first when there is none."""
+    home = _model_home(spark, location)
+    try:
+        return training.load_trained(spark, f"{home}/run-{preset}")
+    except Exception:
+        _train_and_save(spark, location, preset)
+        return training.load_trained(spark, f"{home}/run-{preset}")
+
+
 def _current_model(spark: SparkSession, location: str):
-    path = f"{work_root(spark)}/tradecast/models/demand"
+    home = _model_home(spark, location)
     try:
-        return training.load_model(spark, path)
+        return training.load_model(spark, f"{home}/current")
     except Exception:
-        train_demand_model(spark, location)
-        return training.load_model(spark, path)
+        _train_and_save(spark, location, "quick")
+        return training.load_model(spark, f"{home}/current")
+
+
+def _train_and_save(spark: SparkSession, location: str, preset: str):
+    daily = series.daily_doubles(_t(spark, location).sugar_sales)
+    trained = training.train_models(daily, _space(preset))
+    home = _model_home(spark, location)
+    training.save_trained(trained, f"{home}/run-{preset}")
+    chosen = trained.chosen
+    features = training.LINEAR_PREDICTORS if chosen == "linear_regression" else training.PREDICTORS
+    training.save_model(trained.models[chosen], chosen, f"{home}/current", features)
+    imp = training.importances(trained)
+    if chosen != "gradient_boosting":
+        imp = imp.filter(F.col("model") == chosen)
+    imp.write.mode("overwrite").parquet(f"{home}/current_importances")
+    return trained
 
 
 def forecast_from_payloads(spark: SparkSession, location: str) -> DataFrame:
@@ -401,17 +434,9 @@ def _space(preset: str):
 def train_demand_model(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
     """Train, compare and save the winning demand model with its real name and feature order."""
     work_root(spark)
-    daily = series.daily_doubles(_t(spark, location).sugar_sales)
-    trained = training.train_models(daily, _space(preset))
-    chosen = trained.chosen
-    features = training.LINEAR_PREDICTORS if chosen == "linear_regression" else training.PREDICTORS
-    path = f"{work_root(spark)}/tradecast/models/demand"
-    training.save_model(trained.models[chosen], chosen, path, features)
-    training.importances(trained).filter(F.col("model") == (
-        chosen if chosen != "gradient_boosting" else "random_forest")).write.mode("overwrite").parquet(
-        f"{path}/importances")
+    trained = _train_and_save(spark, location, preset)
     n_test = trained.table.filter(F.col("side") == "test").count()
-    rows = [(name, m["n_train"], n_test, m["mae"], m["rmse"], m["r2"], name == chosen)
+    rows = [(name, m["n_train"], n_test, m["mae"], m["rmse"], m["r2"], name == trained.chosen)
             for name, m in trained.metrics.items()]
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, mae double, rmse double, "
                                        "r2 double, selected boolean")
@@ -456,15 +481,13 @@ def holdout_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 
 def holdout_comparison(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
-    work_root(spark)
-    daily = series.daily_doubles(_t(spark, location).sugar_sales)
-    return training.holdout_comparison(training.train_models(daily, _space(preset)))
+    """Holdout actuals beside each model of the stored training run of this location."""
+    return training.holdout_comparison(_trained(spark, location, preset))
 
 
 def feature_importance(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
-    work_root(spark)
-    daily = series.daily_doubles(_t(spark, location).sugar_sales)
-    return training.importances(training.train_models(daily, _space(preset)))
+    """Ranked importances of the stored training run of this location."""
+    return training.importances(_trained(spark, location, preset))
 
 
 def forecast_demand(spark: SparkSession, location: str) -> DataFrame:

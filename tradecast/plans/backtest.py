@@ -49,11 +49,11 @@ def backtest(sales: DataFrame, scorer, start, end, step_days: int = 7, lookback:
     feats = feats.withColumn("price", F.col("_last_price")).withColumn("price_change", F.lit(0.0))
     scored = scorer(feats)
     keys = req.select("request_id", "market_key", "product_type", "target_date").distinct()
-    actual = keyed.groupBy("market_key", "product_type", F.col("sale_date").alias("target_date")).agg(
-        F.sum("quantity_kg").alias("_actual"))
+    actual = keyed.groupBy(F.col("market_key").alias("_am"), F.col("product_type").alias("_ap"),
+                           F.col("sale_date").alias("_ad")).agg(F.sum("quantity_kg").alias("_actual"))
     out = (feats.select("request_id", "real_days").join(scored, "request_id").join(keys, "request_id")
-           .join(actual, [keys.market_key == actual.market_key, keys.product_type.eqNullSafe(actual.product_type),
-                          keys.target_date == actual.target_date], "left"))
-    return out.select(keys.market_key, keys.product_type, keys.target_date, F.col("real_days").cast("int"),
+           .join(actual, [F.col("market_key") == F.col("_am"), F.col("product_type").eqNullSafe(F.col("_ap")),
+                          F.col("target_date") == F.col("_ad")], "left"))
+    return out.select("market_key", "product_type", "target_date", F.col("real_days").cast("int"),
                       floored_demand(F.col("raw")).alias("predicted_demand"),
                       F.coalesce(F.col("_actual"), F.lit(0)).cast("decimal(20,2)").alias("actual"))

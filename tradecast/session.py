@@ -13,7 +13,8 @@ AS_OF_CONF = "spark.tradecast.asOf"
 
 
 def build_session(master: str = "local[*]", app: str = "tradecast",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are written for.
 
     UTC session time, adaptive execution with partition coalescing and skew
@@ -28,6 +29,7 @@ def build_session(master: str = "local[*]", app: str = "tradecast",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
