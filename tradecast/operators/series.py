@@ -33,6 +33,13 @@ def ema_history(span: int = EMA_SPAN, tolerance: float = 1e-16) -> int:
     return int(math.ceil(math.log(tolerance) / math.log(ema_ratio(span))))
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys=SERIES_KEYS, how: str = "inner") -> DataFrame:
+    """Join on series keys where null equals null (a null market or product is a series of its own)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def with_series_key(sales: DataFrame) -> DataFrame:
     return sales.withColumn("market_key", market_key("market_location"))
 
@@ -98,6 +105,39 @@ def trailing_ema(values: Column, ratio: float) -> Column:
     return F.when(F.size(values) > 0, acc["num"] / acc["den"])
 
 
+EMA_BLOCK = 2048
+
+
+def windowed_ema(q: Column, position: Column, w: Window, span: int = EMA_SPAN) -> Column:
+    """Adjusted EMA of the previous rows, ``sum(r^i q[t-1-i]) / sum(r^i)``, as plain window sums.
+
+    Weights r^(t-1-j) are split as r^(o) x r^(-off_j) around the start of
+    2048-row blocks, so no power overflows however long the series; the
+    frame holds the ``ema_history`` previous rows (older weights are below
+    1e-16 of the total), which spans at most two blocks, one of each parity.
+    """
+    r = ema_ratio(span)
+    hist = ema_history(span)
+    blk = F.floor(position / EMA_BLOCK)
+    off = position - blk * EMA_BLOCK
+    scale = F.pow(F.lit(r), -off)
+    even = blk % 2 == 0
+    frame = w.rowsBetween(-hist, -1)
+    n_even = F.sum(F.when(even, q * scale).otherwise(0.0)).over(frame)
+    n_odd = F.sum(F.when(~even, q * scale).otherwise(0.0)).over(frame)
+    d_even = F.sum(F.when(even & q.isNotNull(), scale).otherwise(0.0)).over(frame)
+    d_odd = F.sum(F.when(~even & q.isNotNull(), scale).otherwise(0.0)).over(frame)
+    prev = position - 1
+    pblk = F.floor(prev / EMA_BLOCK)
+    poff = prev - pblk * EMA_BLOCK
+    near = F.pow(F.lit(r), poff)
+    far = F.pow(F.lit(r), poff + EMA_BLOCK)
+    prev_even = pblk % 2 == 0
+    num = F.when(prev_even, near * n_even + far * n_odd).otherwise(near * n_odd + far * n_even)
+    den = F.when(prev_even, near * d_even + far * d_odd).otherwise(near * d_odd + far * d_even)
+    return F.when((position > 0) & (den > 0), num / den)
+
+
 def training_features(daily: DataFrame, keys=SERIES_KEYS, lags=LAGS, windows=ROLLING,
                       span: int = EMA_SPAN, drop_incomplete: bool = True) -> DataFrame:
     """The 22 row-based features of each series day; qty is the target.
@@ -106,16 +146,15 @@ def training_features(daily: DataFrame, keys=SERIES_KEYS, lags=LAGS, windows=ROL
     (at least the first max(lags) of each series) are dropped.
     """
     w = series_window(keys)
-    hist = ema_history(span)
     q = F.col("qty")
+    daily = daily.withColumn("trend", (F.row_number().over(w) - 1).cast("int"))
     cols = {f"lag_{k}": F.lag(q, k).over(w) for k in lags}
     for n in windows:
         frame = w.rowsBetween(-n, -1)
         cols[f"roll_{n}"] = F.when(F.count(q).over(frame) == n, F.avg(q).over(frame))
-    cols["ema"] = trailing_ema(F.collect_list(q).over(w.rowsBetween(-hist, -1)), ema_ratio(span))
+    cols["ema"] = windowed_ema(q, F.col("trend"), w, span)
     prev_price = F.lag("price", 1).over(w)
     cols["_prev_price"] = prev_price
-    cols["trend"] = (F.row_number().over(w) - 1).cast("int")
     out = daily.withColumns(cols)
     out = out.withColumn("momentum", F.col("lag_1") - F.col("lag_7")).withColumn(
         "price_change", F.when(F.col("_prev_price") != 0, F.col("price") / F.col("_prev_price") - 1.0)
@@ -177,7 +216,7 @@ def iqr_bounds(train: DataFrame, k: float = 1.5, keys=SERIES_KEYS, value: str =
 
 def remove_outliers(train: DataFrame, bounds: DataFrame, keys=SERIES_KEYS, value: str = "qty") -> DataFrame:
     """Train rows within their series' bounds, inclusive."""
-    return (train.join(bounds.select(*keys, "lower", "upper"), list(keys), "inner")
+    return (join_keys(train, bounds.select(*keys, "lower", "upper"), keys)
             .filter(F.col(value).between(F.col("lower"), F.col("upper")))
             .drop("lower", "upper"))
 
@@ -186,7 +225,7 @@ def iqr_outlier_filter(daily: DataFrame, k: float = 1.5, ratio: float = 0.8) ->
     """Bounds from each series' train rows and the count of train rows kept and removed."""
     split = chronological_split(daily, ratio).filter(F.col("part") == "train")
     bounds = iqr_bounds(split, k)
-    flagged = split.join(bounds, list(SERIES_KEYS)).withColumn(
+    flagged = join_keys(split, bounds).withColumn(
         "_keep", F.col("qty").between(F.col("lower"), F.col("upper")))
     return (flagged.groupBy(*SERIES_KEYS, "q1", "q3", "lower", "upper")
             .agg(F.count_if("_keep").alias("kept"), F.count_if(~F.col("_keep")).alias("removed")))
@@ -206,7 +245,7 @@ def box_summary(daily: DataFrame, k: float = 1.5, ratio: float = 0.8) -> DataFra
                      F.col("_q")[2].alias("q3"))
              .withColumn("_lo", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")))
              .withColumn("_hi", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))))
-    return (stages.join(quart, keys)
+    return (join_keys(stages, quart, keys)
             .groupBy(*keys, "q1", "median", "q3")
             .agg(F.min(F.when(F.col("qty") >= F.col("_lo"), F.col("qty"))).alias("whisker_low"),
                  F.max(F.when(F.col("qty") <= F.col("_hi"), F.col("qty"))).alias("whisker_high"),
@@ -218,12 +257,12 @@ def quantity_histogram(daily: DataFrame, bins: int = 30, keys=SERIES_KEYS, value
     v = F.col(value).cast("double")
     ranges = daily.groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    binned = (daily.join(ranges, list(keys))
+    binned = (join_keys(daily, ranges, keys)
               .withColumn("bin", F.when(F.col("_hi") == F.col("_lo"), F.lit(0))
                           .otherwise(F.least(F.floor((v - F.col("_lo")) / w), F.lit(bins - 1)).cast("int")))
               .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("_c")))
     grid = ranges.crossJoin(F.broadcast(daily.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))))
-    return (grid.join(binned, [*keys, "bin"], "left")
+    return (join_keys(grid, binned, [*keys, "bin"], "left")
             .select(*keys, "bin",
                     (F.col("_lo") + F.col("bin") * w).alias("lower"),
                     (F.col("_lo") + (F.col("bin") + 1) * w).alias("upper"),

@@ -39,7 +39,7 @@ def backtest(sales: DataFrame, scorer, start, end, step_days: int = 7, lookback:
                _bucket(F.date_sub("target_date", lookback), lookback), _bucket(F.date_sub("target_date", 1), lookback))))))
     r = req.select("request_id", "target_date", F.col("market_key").alias("_mk"), F.col("product_type").alias("_pk"),
                    "_b")
-    cond = [r._mk == days.market_key, r._pk.eqNullSafe(days.product_type), r._b == days._db,
+    cond = [r._mk.eqNullSafe(days.market_key), r._pk.eqNullSafe(days.product_type), r._b == days._db,
             days.sale_date >= F.date_sub(r.target_date, lookback), days.sale_date < r.target_date,
             days.known < r.target_date]
     hist = (r.join(days, cond)
@@ -52,7 +52,7 @@ def backtest(sales: DataFrame, scorer, start, end, step_days: int = 7, lookback:
     actual = keyed.groupBy(F.col("market_key").alias("_am"), F.col("product_type").alias("_ap"),
                            F.col("sale_date").alias("_ad")).agg(F.sum("quantity_kg").alias("_actual"))
     out = (feats.select("request_id", "real_days").join(scored, "request_id").join(keys, "request_id")
-           .join(actual, [F.col("market_key") == F.col("_am"), F.col("product_type").eqNullSafe(F.col("_ap")),
+           .join(actual, [F.col("market_key").eqNullSafe(F.col("_am")), F.col("product_type").eqNullSafe(F.col("_ap")),
                           F.col("target_date") == F.col("_ad")], "left"))
     return out.select("market_key", "product_type", "target_date", F.col("real_days").cast("int"),
                       floored_demand(F.col("raw")).alias("predicted_demand"),

@@ -13,5 +13,5 @@ b AS (
 SELECT b.market_key, b.product_type, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
        count(*) FILTER (WHERE qty BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS kept,
        count(*) FILTER (WHERE NOT (qty BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))) AS removed
-FROM b JOIN tr ON tr.market_key = b.market_key AND tr.product_type IS NOT DISTINCT FROM b.product_type
+FROM b JOIN tr ON tr.market_key IS NOT DISTINCT FROM b.market_key AND tr.product_type IS NOT DISTINCT FROM b.product_type
 GROUP BY ALL
