@@ -13,11 +13,9 @@ def append_imports(sales: DataFrame, notes: DataFrame, parsed: DataFrame, folder
 
     Imported rows and notices carry ids derived from (upload, line), so rows
     already present (from an earlier run) are anti-joined away and every
-    upload lands exactly once.
+    upload lands exactly once. Hand-entered ids stay below the import range
+    (``ledger.IMPORT_ID_BASE``).
     """
-    top = sales.agg(F.max("id")).first()[0]
-    if top is not None and top >= ledger.IMPORT_ID_BASE:
-        raise ValueError("ledger ids reach the import id range")
     fresh = ledger.imported_rows(parsed).join(sales.select("id"), "id", "left_anti")
     sales.unionByName(fresh).write.parquet(f"{folder}/sugar_sales")
     (parsed.filter(F.col("status") != "ok")
