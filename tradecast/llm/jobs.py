@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradecast.llm.jaccard import similar_groups
 from tradecast.llm.licenses import find_licenses
 from tradecast.llm.pieces import Vocabulary, decode_pieces, encode_pieces
 from tradecast.llm.quality import MEASURES, quality_measures
@@ -75,3 +76,8 @@ def scan_licenses(spark: SparkSession, location: str) -> DataFrame:
     return found.select("doc_id", "n_words", phrases["n"].alias("n_base"), phrases["first"].alias("first_word"),
                         phrases["last"].alias("last_word"), joined(phrases["labels"]).alias("base_labels"),
                         joined(F.concat(phrases["labels"], rules)).alias("labels"), sure.alias("score"))
+
+
+def group_similar(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's shingle count and its component of near duplicates."""
+    return similar_groups(documents(spark, location))
