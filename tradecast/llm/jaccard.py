@@ -4,8 +4,9 @@ Documents with equal shingle sets form one node. Two sets as similar as the
 threshold share a shingle among the first few of each, in any fixed order, so
 only those are indexed, rare ones first. The index is used in two turns:
 
-1. In each index list every node is compared with one hub. Nodes that a hub
-   links are in one component, which answers their comparisons with each other.
+1. Every node is compared with one hub of its index lists, twice over. Nodes that
+   a hub links are in one component, which answers their comparisons with each
+   other.
 2. Only nodes of different components meet again, and only where list position
    and set size still allow a link.
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradecast.llm.graph import components
@@ -29,6 +30,7 @@ from tradecast.llm.words import mix, shingle_sets, words_of
 
 THRESHOLD_PCT = 75
 SHINGLE_WORDS = 5
+HUB_TURNS = 2
 COUNTERS = 1 << 20
 """Size of the shared frequency table; it only orders shingles, so collisions cost speed and no link."""
 _SLICE = 1 << 14
@@ -133,7 +135,7 @@ def _postings(docs: DataFrame, text: str, counts: np.ndarray, threshold: int) ->
 
 
 def _sets(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
-    """The shingle sets of the given nodes, once each.
+    """The shingle sets of the given nodes, once each, with the upper 48 bits of every shingle.
 
     A bit table of fixed size tells the tasks which sets are asked for; the
     few that it lets through for nothing are dropped by the joins that follow.
@@ -156,7 +158,7 @@ def _sets(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
                     node = _node(found)
                     if node and node not in done and wanted[_slot(mix(np.array([node], np.uint64)))[0]]:
                         done.add(node)
-                        rows.append((node, found.tobytes()))
+                        rows.append((node, found.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
@@ -173,9 +175,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, text: str, threshold: int) -> Dat
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                both = np.concatenate((left, right))
-                both.sort()
+                both = np.zeros(((len(left.as_buffer()) + len(right.as_buffer())) // 6, 8), np.uint8)
+                both[:, 2:] = np.frombuffer(left.as_py() + right.as_py(), np.uint8).reshape(-1, 6)
+                both = np.sort(both.view(np.uint64).ravel())
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= threshold * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -197,38 +199,46 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     keep their place and take no part in the choice of the smallest key; other
     columns are not read.
     """
+    spark = docs.sparkSession
     members = saved(shingle_nodes(docs, key, text), "members")
     counts = _frequencies(docs, text)
     index = _postings(docs, text, counts, threshold)
     same = Window.partitionBy("shingle")
-    index = index.withColumns({"hub": F.min("node").over(same), "last": F.max("node").over(same)})
-    index = saved(index.where("hub < last").drop("last").distinct(), "index")
+    index = index.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
+    index = saved(index.where("low < high").drop("low", "high").distinct(), "index")
 
-    def fits(a: str, b: str):
+    def fits(x: str, y: str) -> Column:
         # Shingles before the shared one differ, so the rest bounds what two sets can share.
-        most = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
-        return (100 + threshold) * most >= threshold * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+        most = F.least(F.col(f"{x}size") - F.col(f"{x}place"), F.col(f"{y}size") - F.col(f"{y}place"))
+        return (100 + threshold) * most >= threshold * (F.col(f"{x}size") + F.col(f"{y}size"))
+
+    def link(pairs: DataFrame) -> DataFrame:
+        return saved(_linked(saved(pairs, "pairs"), docs, text, threshold), "links")
+
+    def grouped(groups: DataFrame) -> DataFrame:
+        """The index lists that still hold nodes of several components."""
+        own = index.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+        own = own.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)})
+        return own.where("low < high").drop("low", "high")
+
+    links = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, component long")
+    for _ in range(HUB_TURNS):
+        hub = F.min(F.struct("node", "group", "size", "place")).over(same)
+        near = grouped(groups).withColumn("hub", hub).where((F.col("group") != F.col("hub.group")) & fits("", "hub."))
+        new = link(near.groupBy(F.col("node").alias("a")).agg(F.min("hub.node").alias("b")))
+        links = links.unionByName(new)
+        groups = components(links)
 
-    hubs = index.where("node = hub").select("shingle", "hub", "size", "place")
-    pairs = (index.alias("x").join(hubs.alias("y"), "shingle")
-             .where((F.col("x.node") != F.col("y.hub")) & fits("x", "y"))
-             .select(F.col("x.node").alias("a"), F.col("y.hub").alias("b")).distinct())
-    links = saved(_linked(saved(pairs, "pairs"), docs, text, threshold), "links")
-    groups = components(links)
-
-    index = index.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     step = math.log(100 / threshold)
-    index = saved(index.select("shingle", "node", "size", "place", "group",
-                               F.floor(F.log("size") / step).cast("int").alias("block")), "grouped")
-    mixed = index.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    index = index.join(mixed.where("low < high").select("shingle"), "shingle", "left_semi")
-    # Sizes a quarter apart lie in the same block or in neighbours.
-    near = index.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") + 1)))
-    pairs = (index.alias("x").join(near.alias("y"), ["shingle", "block"])
-             .where((F.col("x.group") != F.col("y.group")) & (F.col("x.node") != F.col("y.node")) & fits("x", "y"))
-             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
-    links = links.unionByName(saved(_linked(saved(pairs, "late-pairs"), docs, text, threshold), "late-links"))
-    groups = components(links)
+    left = saved(grouped(groups).withColumn("block", F.floor(F.log("size") / step).cast("int")), "grouped")
+    # Sizes up to the threshold apart lie in the same block or in neighbours; the smaller set looks up the larger.
+    right = left.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1)))
+    pairs = (left.alias("x").join(right.alias("y"), ["shingle", "block"])
+             .where((F.col("x.group") != F.col("y.group")) & fits("x.", "y.")
+                    & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node")))
+             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    groups = components(links.unionByName(link(pairs)))
 
     members = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = members.where("size > 0").groupBy("group").agg(F.min(key).alias("component_id"))

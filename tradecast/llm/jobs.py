@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradecast.llm.decontaminate import contaminated
 from tradecast.llm.jaccard import similar_groups
 from tradecast.llm.licenses import find_licenses
 from tradecast.llm.pieces import Vocabulary, decode_pieces, encode_pieces
@@ -81,3 +82,8 @@ def scan_licenses(spark: SparkSession, location: str) -> DataFrame:
 def group_similar(spark: SparkSession, location: str) -> DataFrame:
     """Every document's shingle count and its component of near duplicates."""
     return similar_groups(documents(spark, location))
+
+
+def find_benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that hold a benchmark item or a near copy of it, with the item, place and similarity."""
+    return contaminated(documents(spark, location), spark.read.parquet(f"{location}/benchmark.parquet"))
