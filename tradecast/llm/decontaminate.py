@@ -23,7 +23,7 @@ RADIUS = 23
 STRIDE = 3
 """Every third shingle of a document is looked up: a copy above the threshold keeps more than two thirds."""
 MAX_BROADCAST_SHINGLES = 1_000_000
-"""Benchmarks with more shingles, about 40 MB, are joined by shuffling instead of being sent to every task."""
+"""More benchmark shingles or windows than this, about 40 MB, are joined by shuffling, not sent to every task."""
 _BITS = 64
 
 
@@ -93,7 +93,8 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     windows = saved(windows.select("doc", "item_row", "n_words", start.alias("start")).distinct(), "windows")
 
     places = windows.groupBy("doc").agg(F.collect_set(F.struct("start", "n_words")).alias("places"))
-    cut = docs.join(places, "doc").withColumn("words", _words("text"))
+    few = windows.count() <= MAX_BROADCAST_SHINGLES
+    cut = docs.join(F.broadcast(places) if few else places, "doc").withColumn("words", _words("text"))
     cut = cut.select("doc", "words", F.explode("places").alias("window")).select(
         "doc", "window.*", F.slice("words", F.col("window.start") + 1, F.col("window.n_words")).alias("words"))
     window_keys = ["doc", "start", "n_words"]

@@ -14,6 +14,7 @@ from tradecast.llm.pieces import Vocabulary, decode_pieces, encode_pieces
 from tradecast.llm.quality import MEASURES, quality_measures
 from tradecast.llm.secret_scan import KINDS, find_secrets
 from tradecast.llm.shards import shuffle_into_shards
+from tradecast.llm.toxicity import score_toxicity, train
 
 SHARDS = 40
 
@@ -22,6 +23,11 @@ def documents(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/documents.parquet")
 
 
+def remainder(key: str = "doc_id") -> Column:
+    """A fixed fifth-part number of a document, to hold rows out of training."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5
+
+
 def vocabulary_file(folder: str | None = None) -> str:
     """The SentencePiece model file in ``folder``, by default that of the environment's ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -87,3 +93,12 @@ def group_similar(spark: SparkSession, location: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Documents that hold a benchmark item or a near copy of it, with the item, place and similarity."""
     return contaminated(documents(spark, location), spark.read.parquet(f"{location}/benchmark.parquet"))
+
+
+def rate_toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's toxicity score and toxic spans; a fifth of the labels is held out of training."""
+    docs = documents(spark, location)
+    labels = spark.read.parquet(f"{location}/labels.parquet").where(remainder() != 0)
+    return score_toxicity(docs, train(docs, labels)).select(
+        "doc_id", F.coalesce(remainder() == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
