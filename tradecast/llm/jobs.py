@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tradecast.llm.decontaminate import contaminated
 from tradecast.llm.jaccard import similar_groups
+from tradecast.llm.language_model import score_texts
+from tradecast.llm.language_model import train as train_language_model
 from tradecast.llm.licenses import find_licenses
 from tradecast.llm.pieces import Vocabulary, decode_pieces, encode_pieces
 from tradecast.llm.quality import MEASURES, quality_measures
+from tradecast.llm.repeats import remove_repeats
 from tradecast.llm.secret_scan import KINDS, find_secrets
 from tradecast.llm.shards import shuffle_into_shards
 from tradecast.llm.toxicity import score_toxicity, train
@@ -102,3 +105,16 @@ def rate_toxicity(spark: SparkSession, location: str) -> DataFrame:
     return score_toxicity(docs, train(docs, labels)).select(
         "doc_id", F.coalesce(remainder() == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def score_language(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's log probability under a backoff model that never saw the held-out fifth."""
+    docs = documents(spark, location)
+    held_out = F.coalesce(remainder() == 1, F.lit(False))
+    scored = score_texts(docs, train_language_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def strip_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document repeats elsewhere in 200-byte strings, and a digest of the rest."""
+    return remove_repeats(documents(spark, location)).drop("kept")
