@@ -66,20 +66,27 @@ def apply_edits(sales: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 IMPORT_FIELDS = ["sale_date", "quantity_kg", "price_per_kg", "market_location", "product_type", "supplier_name",
                  "season", "is_holiday"]
-_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(1, 13))
+MAX_FIELDS = 12
+_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(1, MAX_FIELDS + 2))
 
 
-def _field_count(line: Column) -> Column:
-    """Fields of a CSV line: commas outside double-quoted sections, plus one."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"?', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+_LINE_END = "\u0001"
+
+
+def _field_count(fields: Column) -> Column:
+    """Fields of a parsed line, to which a last field holding only ``_LINE_END`` was added.
+
+    An open quote takes that mark into its own field, which is then the last one.
+    """
+    names = [f"f{i}" for i in range(1, MAX_FIELDS + 2)]
+    marked = F.coalesce(*[F.when(fields[n] == _LINE_END, i) for i, n in enumerate(names)])
+    return F.coalesce(marked, F.greatest(*[F.when(fields[n].isNotNull(), i) for i, n in enumerate(names, 1)]), F.lit(0))
 
 
 def _leading_number(c: Column) -> Column:
-    """Leading decimal number after white space, else 0, rounded half away from zero to 2 dp."""
+    """Leading decimal number after white space, else 0, rounded half away from zero to 2 dp; null if too large."""
     text = F.regexp_extract(c, r"^\s*([+-]?\d+(\.\d*)?)", 1)
-    value = F.when(text != "", text).try_cast("decimal(30,6)")
-    return F.coalesce(F.round(value, 2), F.lit(0)).cast("decimal(10,2)")
+    return F.when(text == "", 0).otherwise(F.round(text.try_cast("decimal(30,6)"), 2)).try_cast("decimal(10,2)")
 
 
 def _enum(c: Column, allowed: list[str]) -> Column:
@@ -92,18 +99,20 @@ def parse_import_lines(lines: DataFrame) -> DataFrame:
 
     Line 1 of each upload is skipped. Lines with under 5 fields are
     ``short_row``; an invalid date is ``bad_date``; an unknown product or
-    season ``bad_enum``. Absent trailing fields take their defaults
+    season ``bad_enum``; a number too large for the ledger ``bad_number``. Absent trailing fields take their defaults
     (supplier ``''``, season ``dry``, no holiday); present but empty fields
     do not.
     """
     body = lines.filter(F.col("line_no") >= 2)
     raw = F.regexp_replace(F.col("line"), "\r$", "")
-    parsed = body.withColumn("_raw", raw).withColumn("_n", _field_count(F.col("_raw"))).withColumn(
-        "_f", F.from_csv(F.col("_raw"), _CSV_SCHEMA, {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}))
+    parsed = body.withColumn("_raw", raw).withColumn(
+        "_f", F.from_csv(F.concat("_raw", F.lit(f",{_LINE_END}")), _CSV_SCHEMA,
+                         {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}))
+    parsed = parsed.withColumn("_n", _field_count(F.col("_f")))
 
     def field(i: int) -> Column:
         # A present field that the parser read as null was empty.
-        return F.when(F.col("_n") >= i, F.coalesce(F.col(f"_f.f{i}"), F.lit("")))
+        return F.when(F.col("_n") >= i, F.regexp_replace(F.coalesce(F.col(f"_f.f{i}"), F.lit("")), f",?{_LINE_END}$", ""))
 
     date_text = F.trim(field(1))
     date = F.when(date_text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(date_text, "yyyy-MM-dd"))
@@ -114,6 +123,7 @@ def parse_import_lines(lines: DataFrame) -> DataFrame:
     status = (F.when(F.col("_n") < 5, "short_row")
               .when(date.isNull(), "bad_date")
               .when(product.isNull() | season.isNull(), "bad_enum")
+              .when(_leading_number(field(2)).isNull() | _leading_number(field(3)).isNull(), "bad_number")
               .otherwise("ok"))
     out = parsed.withColumn("status", status)
     ok = F.col("status") == "ok"

@@ -32,7 +32,7 @@ def extract_fields(scans: DataFrame) -> DataFrame:
     """Sale date, quantity and price per kg of each receipt's text, marking guessed values."""
     text = F.col("raw_text")
     low = F.lower(text)
-    blank = text.isNull() | (F.trim(text) == "")
+    blank = text.isNull() | ~text.rlike(r"\S")
     q0 = rt.receipt_quantity(low)
     p0 = rt.receipt_price(low, q0)
     nums = rt.numbers(low)
@@ -60,19 +60,22 @@ def to_ledger_rows(extracted: DataFrame, scans: DataFrame, default_market: str)
     j = extracted.join(scans.select("receipt_id", "uploaded_by", "uploaded_at", "market_location", "season"),
                        "receipt_id")
     date = F.try_to_date(F.col("sale_date"), "yyyy-MM-dd")
+    quantity, price = (F.round(F.col(c).try_cast("decimal(30,6)"), 2).try_cast("decimal(10,2)")
+                       for c in ("quantity_kg", "price_per_kg"))
     status = (F.when(F.col("status") == "no_text", "no_text")
               .when(F.col("sale_date").isNull() | F.col("quantity_kg").isNull() | F.col("price_per_kg").isNull(),
                     "missing_field")
               .when(F.col("used_fallback"), "guessed")
               .when(date.isNull(), "bad_date")
-              .when(F.col("quantity_kg") <= 0, "bad_quantity")
+              .when((F.col("quantity_kg") <= 0) | quantity.isNull(), "bad_quantity")
+              .when(price.isNull(), "bad_price")
               .otherwise("ok"))
     out = j.withColumn("_status", status)
     ok = F.col("_status") == "ok"
     vals = {
         "sale_date": date,
-        "quantity_kg": F.round(F.col("quantity_kg").cast("decimal(30,6)"), 2).cast("decimal(10,2)"),
-        "price_per_kg": F.round(F.col("price_per_kg").cast("decimal(30,6)"), 2).cast("decimal(10,2)"),
+        "quantity_kg": quantity,
+        "price_per_kg": price,
         "market_location": F.coalesce(F.col("market_location"), F.lit(default_market)),
         "product_type": F.lit("brown"),
         "supplier_name": F.lit(""),

@@ -15,14 +15,16 @@ KEYS = [*SERIES_KEYS, "sale_date"]
 def refresh_daily_series(stored: DataFrame, sales: DataFrame, cutoff: Column, folder: str) -> DataFrame:
     """Upsert the stored daily series from ledger rows changed since ``cutoff``.
 
-    Days touched by rows created or updated at or after the cutoff are
+    Days touched by rows created or updated at or after the cutoff, or without a
+    time stamp, are
     recomputed from all of their current rows; stored days whose key no
     longer has any ledger row are dropped (found from a key-only scan); other
     stored days are kept as they are. The new series and the next cutoff are
     written under ``folder``.
     """
     keyed = with_series_key(sales)
-    changed = keyed.filter((F.col("created_at") >= cutoff) | (F.col("updated_at") >= cutoff))
+    changed = keyed.filter((F.col("created_at") >= cutoff) | (F.col("updated_at") >= cutoff)
+                           | F.col("created_at").isNull() | F.col("updated_at").isNull())
     touched = changed.select(*[F.col(k).alias(f"_t_{k}") for k in KEYS]).distinct()
     live = keyed.select(*[F.col(k).alias(f"_l_{k}") for k in KEYS]).distinct()
 
