@@ -154,8 +154,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("one.count").alias("longest"))
     mixed = mixed.where((F.col("kinds") > 1) | (F.col("longest") > length - min(_GRAM, length) + 1)).select("anchor")
     wanted = kinds.join(mixed, "anchor").select("anchor", "digest", "one.*")
-    # A piece that already occurs twice still shows the others what they share with it.
-    wanted = own.dropDuplicates(["doc"]).join(wanted, "doc").withColumn(
+    # A piece that already occurs twice still shows the others what they share with it; equal rows repeat it, rightly.
+    wanted = own.join(wanted, "doc").withColumn(
         "data", F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, (F.col("count") + length - 1).cast("int")))
     shared = _shared_stretches(wanted, length)
     inner = pieces.join(shared.withColumnRenamed("count", "some"), ["anchor", "digest"]).select(
