@@ -45,6 +45,17 @@ def test_removed_bytes(spark, length):
     assert [got[i] for i in range(len(texts))] == plain(texts, length)
 
 
+def test_short_text_that_repeats_within_itself(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    texts = [chr(65 + i) * n for i, n in enumerate((199, 200, 201, 240, 300, 367, 368, 369))]
+    texts += [(text(period) * 400)[:n] for period in (2, 7, 60, 100, 168, 169) for n in (period + 199, period + 200, 368)]
+    texts += [text(150) + chr(48 + i) * n + text(150) for i, n in enumerate((201, 230, 300))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == plain(texts, 200)
+
+
 def test_equal_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "é" * 150)] * 2, "doc_id long, text string")
     assert [(r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect()] == [(300, 300)] * 2

@@ -41,24 +41,34 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pieces(words: Words, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, first stretch, number of stretches, hash and digest of every piece of a chunk."""
+    """Text number, first stretch, number of stretches, hash and digest of every piece of a chunk.
+
+    The last array tells which pieces may hold a stretch twice: where a stretch
+    starts with the smallest hash and the next one, which leaves that place out,
+    has the same smallest hash. Of two equal stretches in one piece, the first
+    or one between them always starts so.
+    """
+    none = (*(np.zeros(0, np.int64),) * 5, np.zeros(0, bool))
     gram = min(_GRAM, length)
     size = len(words.data)
     if size < length:
-        return (np.zeros(0, np.int64),) * 5
+        return none
     at = np.arange(size - gram + 1)
-    least = _smallest(words.span_hashes(at, at + gram), length - gram + 1)
+    hashes = words.span_hashes(at, at + gram)
+    least = _smallest(hashes, length - gram + 1)
     text = np.repeat(np.arange(len(words)), np.diff(words.text_bounds))
     first = np.flatnonzero(text[: len(least)] == text[length - 1 :])
     if not len(first):
-        return (np.zeros(0, np.int64),) * 5
+        return none
     new = np.ones(len(first), bool)
     new[1:] = (np.diff(first) > 1) | (least[first[1:]] != least[first[:-1]]) | (text[first[1:]] != text[first[:-1]])
     begin = np.flatnonzero(new)
     count = np.diff(np.append(begin, len(first)))
     start = first[begin]
     digest = words.span_hashes(start, start + count + length - 1)
-    return text[start], start - words.text_bounds[text[start]], count, least[start].view(np.int64), digest.view(np.int64)
+    again = np.append(~new[1:], False) & (hashes[first] == least[first])
+    return (text[start], start - words.text_bounds[text[start]], count, least[start].view(np.int64),
+            digest.view(np.int64), np.logical_or.reduceat(again, begin))
 
 
 def open_prefixes(pieces: list[bytes], length: int) -> list[np.ndarray]:
@@ -144,15 +154,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 number, *rest = _pieces(words, length)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(number + words.first)), *map(pa.array, rest)],
-                    ["doc", "start", "count", "anchor", "digest"])
+                    ["doc", "start", "count", "anchor", "digest", "again"])
 
     doc_type = own.schema["doc"].dataType.simpleString()
-    pieces = saved(own.mapInArrow(cut, f"doc {doc_type}, start long, count long, anchor long, digest long"), "pieces")
-    kinds = pieces.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "count")).alias("one"))
+    pieces = own.mapInArrow(cut, f"doc {doc_type}, start long, count long, anchor long, digest long, again boolean")
+    pieces = saved(pieces, "pieces")
+    kinds = pieces.groupBy("anchor", "digest").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc", "start", "count")).alias("one"), F.max("again").alias("again"))
     kinds = saved(kinds, "kinds")
-    # A smallest hash that stands twice in a piece makes it longer than one occurrence can; it may repeat within itself.
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("one.count").alias("longest"))
-    mixed = mixed.where((F.col("kinds") > 1) | (F.col("longest") > length - min(_GRAM, length) + 1)).select("anchor")
+    # A piece of its own kind is compared as well if its smallest hash stands in it again: it may repeat within itself.
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again"))
+    mixed = mixed.where((F.col("kinds") > 1) | F.col("again")).select("anchor")
     wanted = kinds.join(mixed, "anchor").select("anchor", "digest", "one.*")
     # A piece that already occurs twice still shows the others what they share with it; equal rows repeat it, rightly.
     wanted = own.join(wanted, "doc").withColumn(
