@@ -9,7 +9,7 @@ from urllib.parse import quote
 
 import pytest
 
-from tradecast.llm.secret_scan import find_secrets, redact_secrets, scan
+from tradecast.llm.secret_scan import find_secrets, redact, redact_secrets, scan
 
 KEY = "AKIA" + "MADEUPFORTEST0001"
 
@@ -53,6 +53,16 @@ def test_escape_inside_a_secret_maps_to_single_characters():
     assert (4, 0, 23, 1) in scan(text)[0]
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_equal_encoded_secrets_are_all_found(pack):
+    inner = base64.b64encode(pack(f"here: {KEY}".encode())).decode()
+    text = f"one {inner} two {inner}\nthree {inner}%20"
+    hits = [x for x in scan(text)[0] if x[1] == 1]
+    assert len(hits) == 3
+    assert [text[:end].count(inner[:12]) for _, _, end, _ in hits] == [1, 2, 3]
+    assert len(re.findall(r"\[secret\]", redact(text, "[secret]"))) == 3
+
+
 def test_table(spark):
     docs = spark.createDataFrame([(1, f"a {KEY} b", "s"), (1, f"a {KEY} b", "s"), (None, None, None), (3, "", "x")],
                                  "doc_id long, text string, secrets string")

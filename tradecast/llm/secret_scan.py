@@ -2,8 +2,9 @@
 
 Each text is the first layer of a worklist. Every layer is searched for
 secrets, then unwrapped: URL escapes, Unicode escapes, base64 runs and
-compressed data each give further layers, until no new layer appears. Layers
-seen before are skipped, so data that unpacks to itself ends. Each character of
+compressed data each give further layers, until no new layer appears. A layer
+seen before at the same place is skipped, so data that unpacks to itself ends,
+and copies at other places are scanned like the first. Each character of
 a layer remembers which part of the original text it came from, so a secret
 found five layers deep still has a span in the text.
 """
@@ -39,12 +40,16 @@ MAX_UNPACKED = 64 << 20
 
 
 class Layer(NamedTuple):
-    """A decoded text; character ``i`` came from ``start[i]`` to ``end[i]`` of the original."""
+    """A decoded text; character ``i`` came from ``start[i]`` to ``end[i]`` of the original.
+
+    ``place`` is the part of the original that the whole layer was decoded from.
+    """
 
     text: str
     start: np.ndarray | None
     end: np.ndarray | None
     depth: int
+    place: tuple[int, int]
 
     def span(self, low: int, high: int) -> tuple[int, int]:
         if self.start is None:
@@ -82,7 +87,7 @@ def _unescaped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
         return None
     parts.append(layer.text[at:])
     return Layer("".join(parts), np.concatenate([*starts, low[at:]]), np.concatenate([*ends, high[at:]]),
-                 layer.depth + 1)
+                 layer.depth + 1, layer.place)
 
 
 def _from_url(run: str) -> str | None:
@@ -142,7 +147,7 @@ def _from_base64(layer: Layer) -> Iterator[tuple[Layer | None, bool]]:
             after = np.cumsum(width)
             start = m.start() + (after - width) // 3 * 4
             end = np.minimum(m.start() + (after - 1) // 3 * 4 + 4, m.end())
-        yield Layer(text, start, end, depth + 1), False
+        yield Layer(text, start, end, depth + 1, (first, last)), False
 
 
 def scan(text: str) -> tuple[list[tuple[int, int, int, int]], int]:
@@ -152,7 +157,8 @@ def scan(text: str) -> tuple[list[tuple[int, int, int, int]], int]:
     with its least depth.
     """
     found: dict[tuple[int, int, int], int] = {}
-    work, seen, closed = [Layer(text, None, None, 0)], {text}, 0
+    whole = (0, len(text))
+    work, seen, closed = [Layer(text, None, None, 0, whole)], {(text, whole)}, 0
     while work:
         layer = work.pop(0)
         for kind, low, high in secrets_in(layer.text):
@@ -167,8 +173,8 @@ def scan(text: str) -> tuple[list[tuple[int, int, int, int]], int]:
             closed += shut
             inner.append(new)
         for new in inner:
-            if new is not None and new.text not in seen:
-                seen.add(new.text)
+            if new is not None and (new.text, new.place) not in seen:
+                seen.add((new.text, new.place))
                 work.append(new)
     return sorted((*span, depth) for span, depth in found.items()), closed
 
