@@ -3,8 +3,10 @@
 import base64
 import bz2
 import gzip
+import io
 import lzma
 import re
+import tarfile
 from urllib.parse import quote
 
 import pytest
@@ -63,6 +65,45 @@ def test_equal_encoded_secrets_are_all_found(pack):
     assert len(re.findall(r"\[secret\]", redact(text, "[secret]"))) == 3
 
 
+def tar(data):
+    out = io.BytesIO()
+    with tarfile.open(fileobj=out, mode="w") as archive:
+        for name, content in (("picture", bytes(range(256))), ("settings", data)):
+            entry = tarfile.TarInfo(name)
+            entry.size = len(content)
+            archive.addfile(entry, io.BytesIO(content))
+    return out.getvalue()
+
+
+NOISE = " ".join(str(i * i) for i in range(300)).encode()
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, bz2.compress, tar, lambda s: gzip.compress(tar(s))])
+@pytest.mark.parametrize("around", [
+    "{}", "data: {}", "-----BEGIN MADE UP CERTIFICATE-----\n{}\n-----END MADE UP CERTIFICATE-----",
+    "-" * 76 + "\n{}\n" + "-" * 76, "a_heading_of_one_long_word\n{}\nRegards\n"])
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\n  ", "\n> "])
+def test_secret_in_wrapped_base64(pack, around, newline):
+    for shift in range(0, 57, 8):
+        code = base64.encodebytes(pack(NOISE + b"." * shift + f" {KEY} ".encode() + NOISE)).decode().strip()
+        text = around.format(code.replace("\n", newline))
+        low = text.index(code[:76])
+        hits = [x for x in scan(text)[0] if x[1] == 1]
+        assert hits and all(low <= a < b <= low + len(code.replace("\n", newline)) for a, _, b, _ in hits)
+
+
+def test_wrapped_secret_has_its_own_span():
+    code = base64.encodebytes(b"." * 50 + f" {KEY} ".encode() + b"." * 50).decode()
+    (start, _, end, _), = (x for x in scan("é " + code)[0] if x[1] == 1)
+    assert (start, end) == (2 + 51 // 3 * 4, 2 + 1 + 72 // 3 * 4)
+
+
+@pytest.mark.parametrize("data", [f"\x1b[31m{KEY}\x1b[0m\x00", f"caf\xe9 {KEY} \xff"])
+def test_secret_beside_control_characters_and_other_bytes(data):
+    text = f"log {base64.b64encode(data.encode('latin-1')).decode()} end"
+    assert [x[1] for x in scan(text)[0]] == [1]
+
+
 def test_table(spark):
     docs = spark.createDataFrame([(1, f"a {KEY} b", "s"), (1, f"a {KEY} b", "s"), (None, None, None), (3, "", "x")],
                                  "doc_id long, text string, secrets string")

@@ -2,7 +2,9 @@
 
 Each text is the first layer of a worklist. Every layer is searched for
 secrets, then unwrapped: URL escapes, Unicode escapes, base64 runs and
-compressed data each give further layers, until no new layer appears. A layer
+compressed data each give further layers, until no new layer appears. Base64
+lines that follow each other are read as one run and also line by line, so a
+secret cut by a line end may be listed in full and in part. A layer
 seen before at the same place is skipped, so data that unpacks to itself ends,
 and copies at other places are scanned like the first. Each character of
 a layer remembers which part of the original text it came from, so a secret
@@ -17,6 +19,7 @@ import lzma
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +36,10 @@ MIN_VALUE = 6
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
-CONTROL = re.compile("[\x00-\x08\x0e-\x1f\x7f]")
+CODE = re.compile(r"[A-Za-z0-9+/_-]+")
+CODE_LINES = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t>]*+[A-Za-z0-9+/_-]++)++")
+MIN_LINE = 16
 
 MAX_UNPACKED = 64 << 20
 """Compressed data that unpacks to more bytes is left closed and counted in ``n_closed``."""
@@ -118,10 +124,43 @@ def _unpack(data: bytes) -> tuple[bytes | None, bool]:
     return (None, True) if len(out) > MAX_UNPACKED else (out, False)
 
 
+def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines of each base64 run that goes over several lines, as start and end.
+
+    Wrapped lines have one width, except the first, which may begin behind other
+    text, and a shorter last one. A run is tried from the first two lines and
+    from each change of width, so words and headings around it do no harm, and
+    each line is in a few runs at most. Lines of hyphens are rulers.
+    """
+    for m in CODE_LINES.finditer(text):
+        lines = [c.span() for c in CODE.finditer(text, m.start(), m.end())]
+        widths = [0 if text.count("-", a, b) == b - a else b - a for a, b in lines]
+        new = 0
+        for i in range(len(lines) - 1):
+            if i and not widths[i - 1]:
+                new = i
+            if not widths[i] or not widths[i + 1] or i > new + 1 and widths[i] == widths[i - 1]:
+                continue
+            stop = i + 1
+            while stop < len(lines) and widths[stop] == widths[i + 1]:
+                stop += 1
+            if stop < len(lines) and 0 < widths[stop] < widths[i + 1]:
+                stop += 1
+            if max(widths[i], widths[i + 1]) >= MIN_LINE:
+                yield lines[i:stop]
+
+
 def _from_base64(layer: Layer) -> Iterator[tuple[Layer | None, bool]]:
-    """A layer for each base64 run that holds text, or compressed text."""
-    for m in BASE64.finditer(layer.text):
-        run = m[0].replace("-", "+").replace("_", "/")
+    """A layer for each base64 run, with compressed data unpacked.
+
+    Bytes that are not UTF-8 are read as one character each: text may stand
+    between them.
+    """
+    opened = set()
+    for lines in chain(_wrapped_runs(layer.text), ([m.span()] for m in BASE64.finditer(layer.text))):
+        if len(lines) == 1 and lines[0][0] in opened:
+            continue
+        run = "".join(layer.text[a:b] for a, b in lines).replace("-", "+").replace("_", "/")
         run = run[: len(run) - (len(run) % 4 == 1)]
         data = binascii.a2b_base64(run + "=" * (-len(run) % 4))
         packed, depth = False, layer.depth
@@ -132,21 +171,26 @@ def _from_base64(layer: Layer) -> Iterator[tuple[Layer | None, bool]]:
             if inner is None or inner == data:
                 break
             data, packed, depth = inner, True, depth + 1
+        if packed:
+            opened.add(lines[0][0])
+        if not data:
+            continue
         try:
-            text = data.decode("utf-8")
+            text, wide = data.decode("utf-8"), True
         except UnicodeDecodeError:
-            continue
-        if not text or CONTROL.search(text):
-            continue
-        first, last = layer.span(m.start(), m.end())
+            text, wide = data.decode("latin-1"), False
+        first, last = layer.span(lines[0][0], lines[-1][1])
         if packed or layer.start is not None:
             start, end = np.full(len(text), first), np.full(len(text), last)
         else:
-            size = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-            width = 1 + (size > 0x7F) + (size > 0x7FF) + (size > 0xFFFF)
+            width = np.ones(len(text), np.int64)
+            if wide:
+                size = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+                width += (size > 0x7F).astype(np.int64) + (size > 0x7FF) + (size > 0xFFFF)
             after = np.cumsum(width)
-            start = m.start() + (after - width) // 3 * 4
-            end = np.minimum(m.start() + (after - 1) // 3 * 4 + 4, m.end())
+            at = np.concatenate([np.arange(a, b) for a, b in lines])
+            start = at[(after - width) // 3 * 4]
+            end = at[np.minimum((after - 1) // 3 * 4 + 3, len(at) - 1)] + 1
         yield Layer(text, start, end, depth + 1, (first, last)), False
 
 
