@@ -378,7 +378,7 @@ def _model_home(spark: SparkSession, location: str) -> str:
     return f"{work_root(spark)}/tradecast/models/demand-{key}"
 
 
-def _trained(spark: SparkSession, location: str, preset: str = "quick"):
+def _trained(spark: SparkSession, location: str, preset: str = "full"):
     """The stored training run of this location, training first when there is none."""
     home = _model_home(spark, location)
     try:
@@ -393,7 +393,7 @@ def _current_model(spark: SparkSession, location: str):
     try:
         return training.load_model(spark, f"{home}/current")
     except Exception:
-        _train_and_save(spark, location, "quick")
+        _train_and_save(spark, location, "full")
         return training.load_model(spark, f"{home}/current")
 
 
@@ -431,7 +431,7 @@ def _space(preset: str):
     return training.FULL if preset == "full" else training.QUICK
 
 
-def train_demand_model(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+def train_demand_model(spark: SparkSession, location: str, preset: str = "full") -> DataFrame:
     """Train, compare and save the winning demand model with its real name and feature order."""
     work_root(spark)
     trained = _train_and_save(spark, location, preset)
@@ -449,14 +449,14 @@ def _train_rows(spark: SparkSession, location: str):
     return table.filter(F.col("side") == "train")
 
 
-def search_forest_model(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+def search_forest_model(spark: SparkSession, location: str, preset: str = "full") -> DataFrame:
     settings, scores, best, _ = training.search_forest(_train_rows(spark, location), _space(preset))
     rows = [(d, s, m, sc, i == best) for i, ((d, s, m), sc) in enumerate(zip(settings, scores))]
     return spark.createDataFrame(rows, "max_depth int, min_split int, min_leaf int, mean_rmse double, "
                                        "chosen boolean")
 
 
-def search_boosting_model(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+def search_boosting_model(spark: SparkSession, location: str, preset: str = "full") -> DataFrame:
     settings, scores, best, _ = training.search_boosting(_train_rows(spark, location), _space(preset))
     rows = [(float(r), lv, float(l2), sc, i == best) for i, ((r, lv, l2), sc) in enumerate(zip(settings, scores))]
     return spark.createDataFrame(rows, "learning_rate double, leaves int, l2 double, mean_rmse double, "
@@ -480,12 +480,12 @@ def holdout_metrics(spark: SparkSession, location: str) -> DataFrame:
                                        "selected boolean")
 
 
-def holdout_comparison(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+def holdout_comparison(spark: SparkSession, location: str, preset: str = "full") -> DataFrame:
     """Holdout actuals beside each model of the stored training run of this location."""
     return training.holdout_comparison(_trained(spark, location, preset))
 
 
-def feature_importance(spark: SparkSession, location: str, preset: str = "quick") -> DataFrame:
+def feature_importance(spark: SparkSession, location: str, preset: str = "full") -> DataFrame:
     """Ranked importances of the stored training run of this location."""
     return training.importances(_trained(spark, location, preset))
 
