@@ -90,13 +90,13 @@ def _file_cells(batches):
 
 
 def read_training_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per data row of every CSV or ``.xlsx`` file in ``folder``.
+    """One row per data row of every CSV or ``.xlsx`` file in ``folder`` and below.
 
     A missing folder, an unknown extension or a file without a date,
     quantity or price column fails the job. Dates that do not parse are
     null; numbers are doubles.
     """
-    files = spark.read.format("binaryFile").load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     names = [r[0] for r in files.select("path").collect()]
     if not names:
         raise FileNotFoundError(folder)
