@@ -227,6 +227,7 @@ def notification_feed(spark: SparkSession, location: str, k: int = 20) -> DataFr
 
 def search_users(spark: SparkSession, location: str, text: str = "") -> DataFrame:
     """Account search; the default empty text lists every account, newest first."""
+    work_root(spark)
     return dashboard.search_users(_t(spark, location).app_users, text)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradecast.functions.columns import mean_of
+from tradecast.sources.exports import with_positions
 
 RISK_ORDER = ["critical", "high", "medium", "low"]
 
@@ -307,9 +308,9 @@ def search_users(users: DataFrame, text: str) -> DataFrame:
     hay = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in
                                      ("username", "full_name", "email", "role")]))
     hits = users.filter(hay.contains(F.lower(F.lit(text or ""))))
-    w = Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc())
-    return hits.select(F.row_number().over(w).cast("int").alias("rank"), F.col("id").alias("user_id"), "username",
-                       "full_name", "role", "is_active")
+    ranked = with_positions(hits, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], "rank")
+    return ranked.select(F.col("rank").cast("int"), F.col("id").alias("user_id"), "username", "full_name", "role",
+                         "is_active")
 
 
 def as_date(value) -> _dt.date:
