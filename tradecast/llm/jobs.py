@@ -12,6 +12,7 @@ from tradecast.llm.jaccard import similar_groups
 from tradecast.llm.language_model import score_texts
 from tradecast.llm.language_model import train as train_language_model
 from tradecast.llm.licenses import find_licenses
+from tradecast.llm.packing import pack_documents
 from tradecast.llm.pieces import Vocabulary, decode_pieces, encode_pieces
 from tradecast.llm.quality import MEASURES, quality_measures
 from tradecast.llm.repeats import remove_repeats
@@ -118,3 +119,15 @@ def score_language(spark: SparkSession, location: str) -> DataFrame:
 def strip_repeats(spark: SparkSession, location: str) -> DataFrame:
     """How much of every document repeats elsewhere in 200-byte strings, and a digest of the rest."""
     return remove_repeats(documents(spark, location)).drop("kept")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default that of the environment's ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's pieces in training sequences of 4096 tokens, with a checksum of the tokens."""
+    docs = documents(spark, location).select("doc_id", "text")
+    packed = pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
