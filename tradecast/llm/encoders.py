@@ -15,8 +15,8 @@ from itertools import pairwise
 
 import numpy as np
 
-CACHED_WORDS = 1_500_000
-"""Distinct words a worker remembers; beyond that it forgets all and goes on."""
+CACHED_WORDS = 400_000
+"""After this many new words, a worker forgets those that it hasn't met since the last time."""
 
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _SPACE_MARK = "Ġ"
@@ -96,12 +96,16 @@ class TextEncoder:
     def __init__(self, file: str):
         self.words = WordEncoder(file)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        words, ids, bounds = self.words.encode(set().union(*parts).difference(self.known))
+            self.older, self.known = self.known, {}
+        new = set().union(*parts).difference(self.known)
+        met = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in met)
+        words, ids, bounds = self.words.encode(new - met)
         data = ids.astype("<u4").tobytes()
         self.known.update(zip(words, (data[a:b] for a, b in pairwise((4 * bounds).tolist())), strict=True))
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]

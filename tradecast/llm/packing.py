@@ -26,7 +26,7 @@ from tradecast.llm.tables import saved
 OPEN_SEQUENCES = 2048
 TASK_TOKENS = 40_000_000
 """Tokens that one task packs. Each task leaves about one sequence partly filled."""
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 PIECE_COLUMNS = {"piece": "int", "start": "long", "length": "long", "tokens": "binary"}
 
