@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tradecast.llm.jaccard import similar_groups
 from tradecast.llm.language_model import score_texts
 from tradecast.llm.language_model import train as train_language_model
 from tradecast.llm.licenses import find_licenses
+from tradecast.llm.manifest import build_manifest, fold, prove, row_digest
 from tradecast.llm.packing import pack_documents
 from tradecast.llm.pieces import Vocabulary, decode_pieces, encode_pieces
 from tradecast.llm.quality import MEASURES, quality_measures
@@ -131,3 +133,21 @@ def pack_sequences(spark: SparkSession, location: str) -> DataFrame:
     docs = documents(spark, location).select("doc_id", "text")
     packed = pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def verify_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's place in the corpus manifest, and whether altered documents are found out.
+
+    For a third of the documents, chosen by checksum of the id, capitals A-Z of the text are
+    lower-cased before the proof is checked. Documents without such capitals stay as they are and pass.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    text = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0,
+                  F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    docs = documents(spark, location).withColumn("claimed", row_digest([*map(F.col, fields), text]))
+    manifest = build_manifest(docs, "lang", "doc_id", row_digest([F.col(c) for c in [*fields, "text"]]), ["claimed"])
+    proofs = prove(manifest).withColumn("folded_root", fold(F.col("claimed"), F.col("path")))
+    beside = F.array_join(F.transform("path", lambda p: F.concat(p["before"], p["after"])), "")
+    return proofs.select(F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+                         F.sha2(beside.cast("binary"), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
