@@ -11,7 +11,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["sugar_sales", "import_lines", "ledger_edits", "app_users", "forecast_requests", "request_payloads",
-          "demand_predictions", "stock_recommendations", "user_notifications", "saved_reports", "receipt_scans"]
+          "demand_predictions", "stock_recommendations", "user_notifications", "saved_reports", "receipt_scans",
+          "sale_entries", "notice_drafts"]
 
 
 def data_dir(scale: str) -> str:

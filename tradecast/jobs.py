@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tradecast import schemas
 from tradecast.functions import display, rules
-from tradecast.operators import audit, dashboard, ledger, receipts, reports, scope, series, serving, stats, stock
-from tradecast.plans import accuracy, backtest, forecast, importing, payload_forecast, publishing, training
+from tradecast.functions.ids import not_yet_stored
+from tradecast.operators import audit, dashboard, entries, ledger, receipts, reports, scope, series, serving, stats, stock
+from tradecast.plans import accuracy, backtest, closing, forecast, importing, payload_forecast, publishing, training
 from tradecast.session import as_of_timestamp, resolve_as_of, run_folder, work_root, write_snapshot
 from tradecast.sources import exports, payloads
 from tradecast.sources.tables import Tables
@@ -353,11 +354,46 @@ def receipts_to_ledger(spark: SparkSession, location: str,
     rows = write_snapshot(rows, f"{folder}/receipt_rows")
     rows.filter(F.col("status") != "ok").select("receipt_id", F.col("status").alias("reason")).write.parquet(
         f"{folder}/review")
-    fresh = receipts.receipt_sales(rows).join(t.sugar_sales.select("id"), "id", "left_anti")
+    fresh = not_yet_stored(receipts.receipt_sales(rows), t.sugar_sales)
     t.sugar_sales.unionByName(fresh).write.parquet(f"{folder}/sugar_sales")
     return rows.drop("uploaded_at")
 
 
+# ---------------------------------------------------------------- entered sales and messages, daily close
+
+def append_entered_sales(spark: SparkSession, location: str, default_market: str = schemas.MAIN_MARKET) -> DataFrame:
+    """Check hand-entered sales; add the good ones to a new ledger snapshot and keep the others for review."""
+    t = _t(spark, location)
+    folder = run_folder(spark, "append_entered_sales")
+    judged = write_snapshot(entries.judge_entries(t.sale_entries, default_market), f"{folder}/entries")
+    t.sugar_sales.unionByName(not_yet_stored(entries.entered_sales(judged), t.sugar_sales)).write.parquet(f"{folder}/sugar_sales")
+    judged.where("status <> 'ok'").select("entry_id", F.col("status").alias("reason")).write.parquet(f"{folder}/rejected")
+    return judged.drop("entered_at")
+
+
+def send_notice_drafts(spark: SparkSession, location: str) -> DataFrame:
+    """Check message drafts; add the good ones to the notifications, unread, and keep the others for review."""
+    t = _t(spark, location)
+    folder = run_folder(spark, "send_notice_drafts")
+    judged = write_snapshot(entries.judge_drafts(t.notice_drafts, t.app_users), f"{folder}/drafts")
+    notes = t.user_notifications
+    notes.unionByName(not_yet_stored(entries.drafted_notices(judged), notes)).write.parquet(f"{folder}/user_notifications")
+    judged.where("status <> 'ok'").select("draft_id", F.col("status").alias("reason")).write.parquet(f"{folder}/rejected")
+    return judged
+
+
+def close_ledger_day(spark: SparkSession, location: str, default_market: str = schemas.MAIN_MARKET) -> DataFrame:
+    """Take uploads, receipts, entered sales and edits into a new ledger, and account for every row."""
+    t = _t(spark, location)
+    folder = run_folder(spark, "close_ledger_day")
+    lines = write_snapshot(ledger.parse_import_lines(t.import_lines), f"{folder}/judged/csv")
+    scans = write_snapshot(receipts.to_ledger_rows(receipts.extract_fields(t.receipt_scans), t.receipt_scans, default_market),
+                           f"{folder}/judged/receipts")
+    typed = write_snapshot(entries.judge_entries(t.sale_entries, default_market), f"{folder}/judged/entries")
+    edits = write_snapshot(ledger.edit_outcomes(t.sugar_sales, t.ledger_edits, t.app_users), f"{folder}/judged/edits")
+    return closing.close_day(t.sugar_sales, lines, scans, typed, edits, folder)
+
+
 # ---------------------------------------------------------------- JSON payloads
 
 def read_forecast_payloads(spark: SparkSession, location: str) -> DataFrame:

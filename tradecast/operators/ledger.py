@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradecast.functions.ids import derived_id
 from tradecast.schemas import BUSINESS_FIELDS, LEDGER_COLUMNS, PRODUCT_TYPES, SEASONS
 
 # ------------------------------------------------------------ edits
@@ -24,7 +25,9 @@ def edit_outcomes(sales: DataFrame, edits: DataFrame, users: DataFrame) -> DataF
     earlier edits. The first permitted delete of a sale removes it: later
     edits of that sale find nothing.
     """
-    owners = sales.select(F.col("id").alias("sale_id"), F.col("recorded_by").alias("_owner"), F.lit(True).alias("_exists"))
+    # Only rows that an edit names take part in the outer join.
+    named = sales.join(edits.select(F.col("sale_id").alias("id")).distinct(), "id", "left_semi")
+    owners = named.select(F.col("id").alias("sale_id"), F.col("recorded_by").alias("_owner"), F.lit(True).alias("_exists"))
     roles = users.select(F.col("id").alias("requested_by"), (F.col("role") == "admin").alias("_admin"))
     e = (edits.join(owners, "sale_id", "left").join(roles, "requested_by", "left")
          .withColumn("_exists", F.coalesce(F.col("_exists"), F.lit(False)))
@@ -71,6 +74,8 @@ _CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(1, MAX_FIELDS + 2))
 
 
 _LINE_END = "\u0001"
+# The first MAX_FIELDS fields with their commas, of a line that has more.
+_FIRST_FIELDS = rf'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),){{{MAX_FIELDS}}}'
 
 
 def _field_count(fields: Column) -> Column:
@@ -84,9 +89,12 @@ def _field_count(fields: Column) -> Column:
 
 
 def _leading_number(c: Column) -> Column:
-    """Leading decimal number after white space, else 0, rounded half away from zero to 2 dp; null if too large."""
-    text = F.regexp_extract(c, r"^\s*([+-]?\d+(\.\d*)?)", 1)
-    return F.when(text == "", 0).otherwise(F.round(text.try_cast("decimal(30,6)"), 2)).try_cast("decimal(10,2)")
+    """Leading decimal number after white space, else 0, rounded half away from zero to 2 dp; null if too large.
+
+    The third decimal alone decides the rounding, so the rest is cut.
+    """
+    text = F.regexp_extract(c, r"^\s*([+-]?\d+(\.\d{0,3})?)", 1)
+    return F.when(text == "", 0).otherwise(F.round(text.try_cast("decimal(38,3)"), 2)).try_cast("decimal(10,2)")
 
 
 def _enum(c: Column, allowed: list[str]) -> Column:
@@ -105,8 +113,10 @@ def parse_import_lines(lines: DataFrame) -> DataFrame:
     """
     body = lines.filter(F.col("line_no") >= 2)
     raw = F.regexp_replace(F.col("line"), "\r$", "")
+    # Fields beyond those that are looked at are cut before parsing, however many there are.
+    first = F.regexp_extract("_raw", _FIRST_FIELDS, 0)
     parsed = body.withColumn("_raw", raw).withColumn(
-        "_f", F.from_csv(F.concat("_raw", F.lit(f",{_LINE_END}")), _CSV_SCHEMA,
+        "_f", F.from_csv(F.concat(F.when(first != "", first).otherwise(F.concat("_raw", F.lit(","))), F.lit(_LINE_END)), _CSV_SCHEMA,
                          {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}))
     parsed = parsed.withColumn("_n", _field_count(F.col("_f")))
 
@@ -143,22 +153,10 @@ def parse_import_lines(lines: DataFrame) -> DataFrame:
                       "uploaded_at", "file_name", F.col("_raw").alias("raw_line"))
 
 
-IMPORT_ID_BASE = 1 << 50
-
-
-def import_id(upload_id: Column, line_no: Column) -> Column:
-    """Id of an imported line: a fixed range above hand-entered ids, unique per (upload, line).
-
-    No global ranking is needed, and a rerun derives the same ids, so
-    anti-joining on id appends each upload exactly once.
-    """
-    return F.lit(IMPORT_ID_BASE) + F.shiftleft(upload_id.cast("bigint"), 24) + line_no
-
-
 def imported_rows(parsed: DataFrame) -> DataFrame:
-    """Ledger rows of the ok lines, with ids from ``import_id``."""
+    """Ledger rows of the ok lines, with ids derived from upload and line."""
     ok = parsed.filter(F.col("status") == "ok")
-    new_id = import_id(F.col("upload_id"), F.col("line_no"))
+    new_id = derived_id("csv", F.col("upload_id"), F.col("line_no"))
     return ok.select(new_id.alias("id"), *[F.col(c) for c in IMPORT_FIELDS], F.lit(None).cast("string").alias("notes"),
                      "recorded_by", F.col("uploaded_at").alias("created_at"), F.col("uploaded_at").alias("updated_at")
                      ).select(*LEDGER_COLUMNS)
@@ -171,7 +169,7 @@ def import_notices(parsed: DataFrame) -> DataFrame:
     message = F.concat(F.col("_n").cast("string"),
                        F.when(F.col("_n") == 1, F.lit(" sales record imported successfully."))
                        .otherwise(F.lit(" sales records imported successfully.")))
-    return per.select(import_id(F.col("upload_id"), F.lit(0)).alias("id"), F.col("_u").alias("user_id"),
+    return per.select(derived_id("csv", F.col("upload_id"), F.lit(0)).alias("id"), F.col("_u").alias("user_id"),
                       F.lit("CSV Import Complete").alias("title"), message.alias("message"),
                       F.lit("success").alias("type"), F.lit(False).alias("is_read"),
                       F.col("uploaded_at").alias("created_at"))

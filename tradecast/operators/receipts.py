@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradecast.functions import receipt_text as rt
+from tradecast.functions.ids import derived_id
 from tradecast.schemas import LEDGER_COLUMNS
 
 MAX_BYTES = 8 * 1024 * 1024
-RECEIPT_ID_BASE = 1 << 51
 
 
 def image_manifest(scans: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
@@ -60,7 +60,7 @@ def to_ledger_rows(extracted: DataFrame, scans: DataFrame, default_market: str)
     j = extracted.join(scans.select("receipt_id", "uploaded_by", "uploaded_at", "market_location", "season"),
                        "receipt_id")
     date = F.try_to_date(F.col("sale_date"), "yyyy-MM-dd")
-    quantity, price = (F.round(F.col(c).try_cast("decimal(30,6)"), 2).try_cast("decimal(10,2)")
+    quantity, price = (F.round(F.col(c), 2).try_cast("decimal(10,2)")
                        for c in ("quantity_kg", "price_per_kg"))
     status = (F.when(F.col("status") == "no_text", "no_text")
               .when(F.col("sale_date").isNull() | F.col("quantity_kg").isNull() | F.col("price_per_kg").isNull(),
@@ -90,7 +90,7 @@ def to_ledger_rows(extracted: DataFrame, scans: DataFrame, default_market: str)
 def receipt_sales(rows: DataFrame) -> DataFrame:
     """New ledger rows from the ok receipts, with ids in a range of their own."""
     ok = rows.filter(F.col("status") == "ok")
-    return ok.select((F.lit(RECEIPT_ID_BASE) + F.col("receipt_id")).alias("id"), "sale_date", "quantity_kg",
+    return ok.select(derived_id("receipt", F.col("receipt_id")).alias("id"), "sale_date", "quantity_kg",
                      "price_per_kg", "market_location", "product_type", "supplier_name", "season", "is_holiday",
                      F.lit(None).cast("string").alias("notes"), "recorded_by",
                      F.col("uploaded_at").alias("created_at"), F.col("uploaded_at").alias("updated_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradecast.functions.ids import not_yet_stored
 from tradecast.operators import ledger
 
 
@@ -13,13 +14,12 @@ def append_imports(sales: DataFrame, notes: DataFrame, parsed: DataFrame, folder
 
     Imported rows and notices carry ids derived from (upload, line), so rows
     already present (from an earlier run) are anti-joined away and every
-    upload lands exactly once. Hand-entered ids stay below the import range
-    (``ledger.IMPORT_ID_BASE``).
+    upload lands exactly once.
     """
-    fresh = ledger.imported_rows(parsed).join(sales.select("id"), "id", "left_anti")
+    fresh = not_yet_stored(ledger.imported_rows(parsed), sales)
     sales.unionByName(fresh).write.parquet(f"{folder}/sugar_sales")
     (parsed.filter(F.col("status") != "ok")
      .select("upload_id", "line_no", "file_name", "raw_line", F.col("status").alias("reason"))
      .write.parquet(f"{folder}/rejected_lines"))
-    notices = ledger.import_notices(parsed).join(notes.select("id"), "id", "left_anti")
+    notices = not_yet_stored(ledger.import_notices(parsed), notes)
     notes.unionByName(notices).write.parquet(f"{folder}/user_notifications")

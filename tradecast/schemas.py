@@ -104,6 +104,18 @@ RECEIPT_SCANS = _schema(
     ("market_location", T.StringType()), ("season", T.StringType()),
 )
 
+SALE_ENTRIES = _schema(
+    ("entry_id", T.LongType()), ("entered_by", T.LongType()), ("entered_at", T.TimestampType()),
+    ("sale_date", T.DateType()), ("quantity_kg", D2), ("price_per_kg", D2),
+    ("market_location", T.StringType()), ("product_type", T.StringType()),
+    ("supplier_name", T.StringType()), ("season", T.StringType()), ("is_holiday", T.BooleanType()),
+)
+
+NOTICE_DRAFTS = _schema(
+    ("draft_id", T.LongType()), ("user_id", T.LongType()), ("title", T.StringType()),
+    ("message", T.StringType()), ("type", T.StringType()), ("submitted_at", T.TimestampType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "sugar_sales": SUGAR_SALES,
     "import_lines": IMPORT_LINES,
@@ -116,6 +128,8 @@ TABLES: dict[str, T.StructType] = {
     "user_notifications": USER_NOTIFICATIONS,
     "saved_reports": SAVED_REPORTS,
     "receipt_scans": RECEIPT_SCANS,
+    "sale_entries": SALE_ENTRIES,
+    "notice_drafts": NOTICE_DRAFTS,
 }
 
 LEDGER_COLUMNS = [f.name for f in SUGAR_SALES.fields]
@@ -184,3 +198,4 @@ LEDGER_DEFAULTS = {
     "notes": None,
 }
 DEFAULT_MARKET = "Mbeya Central Market"
+MAIN_MARKET = "Soko Kuu Central Market"
