@@ -11,15 +11,16 @@ activity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradecast import schemas
 from tradecast.functions import display, rules
 from tradecast.functions.ids import not_yet_stored
 from tradecast.operators import audit, dashboard, entries, ledger, receipts, reports, scope, series, serving, stats, stock
-from tradecast.plans import accuracy, backtest, closing, forecast, importing, payload_forecast, publishing, training
+from tradecast.plans import accuracy, backtest, closing, forecast, importing, payload_forecast, publishing, report_figures, training
 from tradecast.session import as_of_timestamp, resolve_as_of, run_folder, work_root, write_snapshot
 from tradecast.sources import exports, payloads
 from tradecast.sources.tables import Tables
@@ -394,6 +395,19 @@ def close_ledger_day(spark: SparkSession, location: str, default_market: str = s
     return closing.close_day(t.sugar_sales, lines, scans, typed, edits, folder)
 
 
+def _day_after_last_sale(t: Tables):
+    """The reporting date of jobs that look at the ledger by sale date; None for an empty ledger."""
+    last = t.sugar_sales.agg(F.max("sale_date")).first()[0]
+    return last and last + datetime.timedelta(days=1)
+
+
+def complete_saved_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Fill the figures that saved reports lack, and show where their totals differ from the ledger."""
+    t = _t(spark, location)
+    scored = accuracy.backfill(t.demand_predictions, t.sugar_sales, _day_after_last_sale(t))
+    return report_figures.complete_reports(t.saved_reports, t.sugar_sales, scored, run_folder(spark, "complete_saved_reports"))
+
+
 # ---------------------------------------------------------------- JSON payloads
 
 def read_forecast_payloads(spark: SparkSession, location: str) -> DataFrame:
