@@ -20,8 +20,8 @@ from tradecast import schemas
 from tradecast.functions import display, rules
 from tradecast.functions.ids import not_yet_stored
 from tradecast.operators import audit, dashboard, entries, ledger, receipts, reports, scope, series, serving, stats, stock
-from tradecast.plans import accuracy, backtest, closing, forecast, importing, payload_forecast, publishing, report_figures, training
-from tradecast.session import as_of_timestamp, resolve_as_of, run_folder, work_root, write_snapshot
+from tradecast.plans import accuracy, backtest, closing, forecast, importing, ordering, payload_forecast, publishing, report_figures, training
+from tradecast.session import as_of_timestamp, path_exists, resolve_as_of, run_folder, work_root, write_snapshot
 from tradecast.sources import exports, payloads
 from tradecast.sources.tables import Tables
 
@@ -432,20 +432,21 @@ def _model_home(spark: SparkSession, location: str) -> str:
 def _trained(spark: SparkSession, location: str, preset: str = "full"):
     """The stored training run of this location, training first when there is none."""
     home = _model_home(spark, location)
-    try:
-        return training.load_trained(spark, f"{home}/run-{preset}")
-    except Exception:
+    if not path_exists(spark, f"{home}/run-{preset}/run/_SUCCESS"):
         _train_and_save(spark, location, preset)
-        return training.load_trained(spark, f"{home}/run-{preset}")
+    return training.load_trained(spark, f"{home}/run-{preset}")
 
 
 def _current_model(spark: SparkSession, location: str):
+    """The stored model of this location; when there is none, a least-squares model is fitted and stored.
+
+    ``train_demand_model`` replaces it by the best of all models.
+    """
     home = _model_home(spark, location)
-    try:
-        return training.load_model(spark, f"{home}/current")
-    except Exception:
-        _train_and_save(spark, location, "full")
-        return training.load_model(spark, f"{home}/current")
+    if not path_exists(spark, f"{home}/current/meta/_SUCCESS"):
+        model = training.fit_baseline(series.daily_doubles(_t(spark, location).sugar_sales))
+        training.save_model(model, "linear_regression", f"{home}/current", training.LINEAR_PREDICTORS)
+    return training.load_model(spark, f"{home}/current")
 
 
 def _train_and_save(spark: SparkSession, location: str, preset: str):
@@ -496,7 +497,7 @@ def train_demand_model(spark: SparkSession, location: str, preset: str = "full")
 def _train_rows(spark: SparkSession, location: str):
     work_root(spark)
     daily = series.daily_doubles(_t(spark, location).sugar_sales)
-    table = training.training_table(daily).checkpoint(eager=True)
+    table = training.spread(training.training_table(daily)).checkpoint(eager=True)
     return table.filter(F.col("side") == "train")
 
 
@@ -548,6 +549,15 @@ def forecast_demand(spark: SparkSession, location: str) -> DataFrame:
     return forecast.forecast(t.forecast_requests, t.sugar_sales, training.model_scorer(model, features), name)
 
 
+def weekly_order_plan(spark: SparkSession, location: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Demand of every market and product over the coming week, and how much to order for it."""
+    t = _t(spark, location)
+    model, name, features = _current_model(spark, location)
+    day = as_of or _day_after_last_sale(t) or datetime.date.today()
+    return ordering.weekly_order_plan(t.sugar_sales, t.demand_predictions, t.stock_recommendations, day,
+                                      training.model_scorer(model, features), name, run_folder(spark, "weekly_order_plan"))
+
+
 def backtest_all_series(spark: SparkSession, location: str, start="2026-01-05", end="2026-12-28",
                         step_days: int = 7) -> DataFrame:
     """Weekly as-of forecasts of every series over a year, compared with what was sold."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradecast.functions.rules import confidence, interval
-from tradecast.operators.serving import SERVING_COLUMNS, features_from_history
+from tradecast.operators.serving import SERVING_COLUMNS, features_from_history, price_move
 from tradecast.sources.payloads import payload_history
 
 MIN_REAL_DAYS = 3
@@ -29,7 +29,7 @@ def answer(typed: DataFrame, scorer, features: list[str]) -> DataFrame:
     j = j.withColumn("status", status)
     ok = F.col("status") == "ok"
     last = F.col("_last_price")
-    j = j.withColumn("price_change", F.when(last == 0, F.lit(0.0)).otherwise((F.col("price") - last) / last))
+    j = j.withColumn("price_change", price_move(F.col("price"), last))
     j = j.withColumn("confidence", F.when(ok, confidence(F.col("real_days"), F.col("span_days"),
                                                         F.col("filled_days"))))
     scored = scorer(j.filter(ok).withColumnRenamed("payload_id", "request_id")).withColumnRenamed(
