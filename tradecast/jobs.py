@@ -515,6 +515,13 @@ def search_boosting_model(spark: SparkSession, location: str, preset: str = "ful
                                        "chosen boolean")
 
 
+def compare_feature_sets(spark: SparkSession, location: str) -> DataFrame:
+    """Whether more lags, rolling deviations and the mean price lower the holdout error; writes the richer feature table."""
+    daily = series.daily_doubles(_t(spark, location).sugar_sales)
+    table = training.spread(training.training_table(daily, richer=True))
+    return training.compare_feature_sets(write_snapshot(table, f"{run_folder(spark, 'compare_feature_sets')}/richer_features"))
+
+
 def holdout_metrics(spark: SparkSession, location: str) -> DataFrame:
     """Holdout metrics of three fixed formulas under the model names, and the selection rule."""
     work_root(spark)

@@ -8,9 +8,6 @@ the number of calendar days, not by the number of sales.
 
 from __future__ import annotations
 
-import datetime as _dt
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +25,6 @@ def ema_ratio(span: int = EMA_SPAN) -> float:
     return 1.0 - 2.0 / (span + 1.0)
 
 
-def ema_history(span: int = EMA_SPAN, tolerance: float = 1e-16) -> int:
-    """Rows of history after which the dropped weight is below ``tolerance``."""
-    return int(math.ceil(math.log(tolerance) / math.log(ema_ratio(span))))
-
-
 def join_keys(left: DataFrame, right: DataFrame, keys=SERIES_KEYS, how: str = "inner") -> DataFrame:
     """Join on series keys where null equals null (a null market or product is a series of its own)."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -89,59 +81,39 @@ def fill_daily_calendar(daily: DataFrame, end, keys=SERIES_KEYS, date_col: str =
     ).select(*keys, "day", "qty", "price", (F.col("day") != F.col(date_col)).alias("is_filled"))
 
 
-def trailing_ema(values: Column, ratio: float) -> Column:
-    """Adjusted EMA of an array of previous values, oldest first.
-
-    ``sum(r^i x[t-1-i]) / sum(r^i)``: the array is reversed so i counts back
-    from the latest value.
-    """
-    rev = F.reverse(values)
-    acc = F.aggregate(
-        rev,
-        F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"), F.lit(1.0).alias("w")),
-        lambda a, x: F.struct((a["num"] + a["w"] * x).alias("num"), (a["den"] + a["w"]).alias("den"),
-                              (a["w"] * F.lit(ratio)).alias("w")),
-    )
-    return F.when(F.size(values) > 0, acc["num"] / acc["den"])
-
-
-EMA_BLOCK = 2048
+EMA_BLOCK = 512
 
 
-def windowed_ema(q: Column, position: Column, w: Window, span: int = EMA_SPAN) -> Column:
-    """Adjusted EMA of the previous rows, ``sum(r^i q[t-1-i]) / sum(r^i)``, as plain window sums.
+def with_ema(daily: DataFrame, keys=SERIES_KEYS, span: int = EMA_SPAN, position: str = "trend") -> DataFrame:
+    """Adds ``ema``: the adjusted exponential mean of all previous rows, ``sum(r^i q[t-1-i]) / sum(r^i)``.
 
-    Weights r^(t-1-j) are split as r^(o) x r^(-off_j) around the start of
-    2048-row blocks, so no power overflows however long the series; the
-    frame holds the ``ema_history`` previous rows (older weights are below
-    1e-16 of the total), which spans at most two blocks, one of each parity.
+    Rows are taken in blocks. Inside a block, a running sum with weights counted from the
+    block's start gives every row its sum at the same cost, and the sum at the end of the block before
+    is carried on. Rows further back weigh under r^512, about 1e-32, which a double cannot show.
+    Missing quantities count in neither sum.
     """
-    r = ema_ratio(span)
-    hist = ema_history(span)
-    blk = F.floor(position / EMA_BLOCK)
-    off = position - blk * EMA_BLOCK
-    scale = F.pow(F.lit(r), -off)
-    even = blk % 2 == 0
-    frame = w.rowsBetween(-hist, -1)
-    n_even = F.sum(F.when(even, q * scale).otherwise(0.0)).over(frame)
-    n_odd = F.sum(F.when(~even, q * scale).otherwise(0.0)).over(frame)
-    d_even = F.sum(F.when(even & q.isNotNull(), scale).otherwise(0.0)).over(frame)
-    d_odd = F.sum(F.when(~even & q.isNotNull(), scale).otherwise(0.0)).over(frame)
-    prev = position - 1
-    pblk = F.floor(prev / EMA_BLOCK)
-    poff = prev - pblk * EMA_BLOCK
-    near = F.pow(F.lit(r), poff)
-    far = F.pow(F.lit(r), poff + EMA_BLOCK)
-    prev_even = pblk % 2 == 0
-    num = F.when(prev_even, near * n_even + far * n_odd).otherwise(near * n_odd + far * n_even)
-    den = F.when(prev_even, near * d_even + far * d_odd).otherwise(near * d_odd + far * d_even)
-    return F.when((position > 0) & (den > 0), num / den)
+    r = F.lit(ema_ratio(span))
+    w = series_window(keys)
+    offset = F.col(position) % EMA_BLOCK
+    inside = Window.partitionBy(*keys, "_block").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, 0)
+    growing = F.pow(r, -offset)
+    known = F.col("qty").isNotNull()
+    sums = {"_num": F.when(known, F.col("qty") * growing).otherwise(0.0), "_den": F.when(known, growing).otherwise(0.0)}
+    out = daily.withColumn("_block", F.floor(F.col(position) / EMA_BLOCK))
+    out = out.withColumns({c: F.pow(r, offset) * F.sum(v).over(inside) for c, v in sums.items()})
+    ends = F.when(offset == EMA_BLOCK - 1, F.struct("_num", "_den"))
+    out = out.withColumn("_carry", F.last(ends, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    whole = {c: F.col(c) + F.pow(r, offset + 1) * F.coalesce(F.col(f"_carry.{c}"), F.lit(0.0)) for c in sums}
+    out = out.withColumns(whole).withColumns({c: F.lag(c).over(w) for c in sums})
+    return out.withColumn("ema", F.when(F.col("_den") > 0, F.col("_num") / F.col("_den"))).drop("_block", "_carry", *sums)
 
 
 def training_features(daily: DataFrame, keys=SERIES_KEYS, lags=LAGS, windows=ROLLING,
-                      span: int = EMA_SPAN, drop_incomplete: bool = True) -> DataFrame:
+                      span: int = EMA_SPAN, drop_incomplete: bool = True, richer: bool = False) -> DataFrame:
     """The 22 row-based features of each series day; qty is the target.
 
+    With ``richer``, those of ``RICHER`` as well: more lags, deviations of the last rows, and their mean price.
+
     Lags and trailing means count rows, not days. Rows with any null feature
     (at least the first max(lags) of each series) are dropped.
     """
@@ -152,10 +124,16 @@ def training_features(daily: DataFrame, keys=SERIES_KEYS, lags=LAGS, windows=ROL
     for n in windows:
         frame = w.rowsBetween(-n, -1)
         cols[f"roll_{n}"] = F.when(F.count(q).over(frame) == n, F.avg(q).over(frame))
-    cols["ema"] = windowed_ema(q, F.col("trend"), w, span)
+    if richer:
+        cols |= {f"lag_{k}": F.lag(q, k).over(w) for k in (2, 3)}
+        for n in windows:
+            frame = w.rowsBetween(-n, -1)
+            cols[f"std_{n}"] = F.when(F.count(q).over(frame) == n, F.stddev_samp(q).over(frame))
+        frame = w.rowsBetween(-7, -1)
+        cols["price_ma7"] = F.when(F.count("price").over(frame) == 7, F.avg("price").over(frame))
     prev_price = F.lag("price", 1).over(w)
     cols["_prev_price"] = prev_price
-    out = daily.withColumns(cols)
+    out = with_ema(daily.withColumns(cols), keys, span)
     out = out.withColumn("momentum", F.col("lag_1") - F.col("lag_7")).withColumn(
         "price_change", F.when(F.col("_prev_price") != 0, F.col("price") / F.col("_prev_price") - 1.0)
     ).drop("_prev_price")
@@ -163,7 +141,7 @@ def training_features(daily: DataFrame, keys=SERIES_KEYS, lags=LAGS, windows=ROL
     ordered = [*keys, "sale_date", "qty", "price",
                *[f"lag_{k}" for k in lags], *[f"roll_{n}" for n in windows],
                "ema", "momentum", "price_change", "month", "day_of_week", "week_of_year", "quarter",
-               "is_weekend", "month_sin", "month_cos", "day_of_week_sin", "day_of_week_cos", "trend"]
+               "is_weekend", "month_sin", "month_cos", "day_of_week_sin", "day_of_week_cos", "trend", *(RICHER if richer else [])]
     out = out.select(*ordered)
     if drop_incomplete:
         out = out.dropna(subset=[c for c in ordered if c not in keys])
@@ -173,6 +151,7 @@ def training_features(daily: DataFrame, keys=SERIES_KEYS, lags=LAGS, windows=ROL
 FEATURES = [*[f"lag_{k}" for k in LAGS], *[f"roll_{n}" for n in ROLLING], "ema", "momentum",
             "price_change", "month", "day_of_week", "week_of_year", "quarter", "is_weekend",
             "month_sin", "month_cos", "day_of_week_sin", "day_of_week_cos", "trend"]
+RICHER = ["lag_2", "lag_3", *[f"std_{n}" for n in ROLLING], "price_ma7"]
 
 
 def chronological_split(daily: DataFrame, ratio: float = 0.8, keys=SERIES_KEYS) -> DataFrame:
@@ -304,17 +283,3 @@ def clean_series(df: DataFrame, keys=SERIES_KEYS, date: str = "date", required=(
         (F.row_number().over(w) - 1).cast("int").alias("position"),
     )
     return filled
-
-
-def holdout_cut(daily: DataFrame, ratio: float = 0.8, date_col: str = "sale_date") -> _dt.date | None:
-    """The first holdout date: the distinct date at 0-based position floor(ratio x n).
-
-    The number of distinct dates is bounded by the calendar, so ranking them
-    in one ordered window is cheap.
-    """
-    dates = daily.select(date_col).distinct()
-    ranked = dates.withColumn("_p", F.row_number().over(Window.orderBy(date_col)) - 1)
-    n = dates.count()
-    cut = int(math.floor(ratio * n))
-    row = ranked.filter(F.col("_p") == cut).first()
-    return row[0] if row else None
