@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tradecast import schemas
 from tradecast.functions import display, rules
 from tradecast.functions.ids import not_yet_stored
-from tradecast.operators import audit, dashboard, entries, ledger, receipts, reports, scope, series, serving, stats, stock
+from tradecast.operators import audit, dashboard, entries, ledger, receipts, reports, scope, series, serving, stats, stock, suppliers
 from tradecast.plans import accuracy, backtest, closing, forecast, importing, ordering, payload_forecast, publishing, report_figures, training
 from tradecast.session import as_of_timestamp, path_exists, resolve_as_of, run_folder, work_root, write_snapshot
 from tradecast.sources import exports, payloads
@@ -140,6 +140,17 @@ def replan_stock_from_predictions(spark: SparkSession, location: str) -> DataFra
     return stock.replan(t.demand_predictions, t.stock_recommendations)
 
 
+def stock_turnover_by_market(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly sales against recommended stock of every market, to see where stock is short or idle."""
+    t = _t(spark, location)
+    return stock.turnover_by_market(t.sugar_sales, t.stock_recommendations, t.demand_predictions)
+
+
+def supplier_summary(spark: SparkSession, location: str) -> DataFrame:
+    """What each supplier sold and how dear, with all spellings of a name taken together."""
+    return suppliers.supplier_summary(_t(spark, location).sugar_sales)
+
+
 def stock_position(spark: SparkSession, location: str) -> DataFrame:
     return stock.positions(_t(spark, location).stock_recommendations)
 
@@ -590,6 +601,19 @@ def forecast_accuracy_by_month(spark: SparkSession, location: str, as_of=None) -
     return accuracy.by_month(filled)
 
 
+def forecast_drift_alerts(spark: SparkSession, location: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Months in which a model's forecasts were much worse than in the half year before."""
+    t = _t(spark, location)
+    return accuracy.drift_alerts(accuracy.backfill(t.demand_predictions, t.sugar_sales, as_of or _day_after_last_sale(t)))
+
+
+def forecast_interval_hits(spark: SparkSession, location: str, as_of: datetime.date | None = None) -> DataFrame:
+    """How far the confidence of forecasts can be trusted."""
+    t = _t(spark, location)
+    return accuracy.interval_hits(accuracy.backfill(t.demand_predictions, t.sugar_sales, as_of or _day_after_last_sale(t),
+                                                    ("confidence_level", "lower_bound", "upper_bound")))
+
+
 def publish_forecasts(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """Store answered stand-in forecasts and their advice, and send stock alerts."""
     t = _t(spark, location)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradecast.functions.rules import demand_band, interval, stock_advice, stock_position
+from tradecast.functions.columns import market_key, month_start
+from tradecast.functions.rules import OVERSTOCK_RATIO, demand_band, interval, stock_advice, stock_position
 
 
 def replan(preds: DataFrame, recs: DataFrame) -> DataFrame:
@@ -33,3 +34,38 @@ def positions(recs: DataFrame) -> DataFrame:
 def bands(preds: DataFrame) -> DataFrame:
     """Stock action band of every stored forecast."""
     return preds.select("id", demand_band(F.col("predicted_demand")).alias("band"))
+
+
+def turnover_by_market(sales: DataFrame, recs: DataFrame, preds: DataFrame) -> DataFrame:
+    """Monthly sales of each market against the stock recommended for it.
+
+    Only the newest advice for a forecast counts. Advice for days up to the last sale is compared with what
+    was sold that day: more than the stock is understocked, less than 1/1.3 of it overstocked.
+    """
+    newest = recs.groupBy("prediction_id").agg(
+        F.max_by("recommended_stock", F.struct("created_at", "id")).alias("recommended_stock"))
+    advised = (preds.where("market_location is not null")
+               .select(F.col("id").alias("prediction_id"), market_key().alias("market_key"), "product_type", "target_date")
+               .join(newest, "prediction_id"))
+    daily = (sales.where("market_location is not null").groupBy(market_key().alias("market_key"), "product_type", "sale_date")
+             .agg(F.sum("quantity_kg").alias("kg")))
+    # A forecast without a product is for all of them.
+    days = daily.where("product_type is not null").unionByName(
+        daily.groupBy("market_key", F.lit(None).cast("string").alias("product_type"), "sale_date").agg(F.sum("kg").alias("kg")))
+    d = days.select(F.col("market_key").alias("m"), F.col("product_type").alias("p"), "sale_date", "kg")
+    last = sales.agg(F.max("sale_date").alias("last"))
+    judged = (advised.join(d, (F.col("market_key") == F.col("m")) & F.col("product_type").eqNullSafe(F.col("p"))
+                           & (F.col("target_date") == F.col("sale_date")), "left").crossJoin(F.broadcast(last)))
+    sold, stock, past = F.coalesce("kg", F.lit(0)), F.col("recommended_stock"), F.col("target_date") <= F.col("last")
+    keys = ["market_key", "month"]
+    advice = judged.groupBy("market_key", month_start("target_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("recommendations"), F.avg(stock.cast("double")).alias("avg_recommended"),
+        F.count_if(past & (stock < sold)).alias("understocked"),
+        F.count_if(past & (stock > F.lit(OVERSTOCK_RATIO).cast("decimal(3,2)") * sold)).alias("overstocked"))
+    monthly = daily.groupBy("market_key", month_start("sale_date").alias("month")).agg(F.sum("kg").alias("total"))
+    total = F.coalesce("total", F.lit(0)).cast("decimal(20,2)")
+    none = F.lit(0).cast("bigint")
+    return monthly.join(advice, keys, "full").select(
+        *keys, total.alias("total_sales"), F.coalesce("recommendations", none).alias("recommendations"), "avg_recommended",
+        F.when(F.col("avg_recommended") != 0, total.cast("double") / F.col("avg_recommended")).alias("turnover"),
+        F.coalesce("understocked", none).alias("understocked"), F.coalesce("overstocked", none).alias("overstocked"))

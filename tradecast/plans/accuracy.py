@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradecast.functions.columns import market_key
@@ -29,14 +29,14 @@ def _daily_rollups(sales: DataFrame) -> DataFrame:
     return per.unionByName(by_market).unionByName(by_product).unionByName(overall)
 
 
-def backfill(preds: DataFrame, sales: DataFrame, as_of) -> DataFrame:
+def backfill(preds: DataFrame, sales: DataFrame, as_of, carried: tuple[str, ...] = ()) -> DataFrame:
     """Actual demand and accuracy score of every forecast with target_date before ``as_of``.
 
     A null market or product on the forecast matches every value; no sales
-    means 0 and a null score.
+    means 0 and a null score. ``carried`` columns of the forecast are kept.
     """
     due = (preds.filter(F.col("target_date") < F.lit(as_of).cast("date"))
-           .select("id", "target_date", "predicted_demand", "model_used",
+           .select("id", "target_date", "predicted_demand", "model_used", *carried,
                    market_key().alias("_mk"), F.col("product_type").alias("_pk"),
                    F.col("market_location").isNull().alias("_am"), F.col("product_type").isNull().alias("_ap")))
     days = _daily_rollups(sales)
@@ -46,7 +46,7 @@ def backfill(preds: DataFrame, sales: DataFrame, as_of) -> DataFrame:
     actual = F.coalesce(F.col("q"), F.lit(0)).cast("decimal(20,2)")
     d = F.col("predicted_demand")
     score = F.greatest(F.lit(0), F.lit(100) * (F.lit(1) - F.abs(d - actual) / actual))
-    return j.select("id", "target_date", "model_used", "predicted_demand", actual.alias("actual_demand"),
+    return j.select("id", "target_date", "model_used", "predicted_demand", *carried, actual.alias("actual_demand"),
                     F.when(actual != 0, F.round(score, 2)).cast("decimal(5,2)").alias("accuracy_score"))
 
 
@@ -77,3 +77,32 @@ def by_month(filled: DataFrame) -> DataFrame:
     sst = F.col("_var") * F.col("n")
     return g.select("month", "model_used", "n", "mae", "rmse", "bias",
                     F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"))
+
+
+def drift_alerts(filled: DataFrame, months: int = 6, factor: float = 1.25) -> DataFrame:
+    """Months in which a model's error is more than ``factor`` times that of its ``months`` months before.
+
+    Every forecast weighs alike. Later months never change an alert.
+    """
+    error = (F.col("predicted_demand") - F.col("actual_demand")).cast("double")
+    monthly = (filled.groupBy("model_used", F.trunc("target_date", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(error * error).alias("squares")))
+    # One row for each month of a model.
+    before = (Window.partitionBy("model_used").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-months, -1))
+    return monthly.select(
+        "model_used", "month", "n", F.sqrt(F.col("squares") / F.col("n")).alias("rmse"),
+        F.sqrt(F.sum("squares").over(before) / F.sum("n").over(before)).alias("trailing_rmse")
+    ).where(F.col("rmse") > F.lit(factor) * F.col("trailing_rmse"))
+
+
+def interval_hits(filled: DataFrame) -> DataFrame:
+    """How often actual demand fell inside the forecast interval, for each confidence level."""
+    lower, upper, actual = F.col("lower_bound"), F.col("upper_bound"), F.col("actual_demand")
+    missing = lower.isNull() | upper.isNull()
+    counts = filled.groupBy("confidence_level").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("no_interval"),
+        F.count_if(~missing & actual.between(lower, upper)).alias("inside"),
+        F.count_if(~missing & (actual < lower)).alias("below"),
+        F.count_if(~missing & (actual >= lower) & (actual > upper)).alias("above"))
+    judged = F.col("n") - F.col("no_interval")
+    return counts.withColumn("hit_pct", F.when(judged > 0, F.lit(100.0) * F.col("inside") / judged))
