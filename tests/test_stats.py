@@ -28,10 +28,24 @@ def test_approx_quartiles_rank_error(spark, sf001):
 def test_exact_quantiles_match_numpy(spark):
     values = [float(x) for x in np.random.default_rng(5).normal(size=1001)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double").repartition(7)
-    got = stats.exact_quantiles(df, "v", [0.25, 0.5, 0.75])
+    got = stats.exact_quantiles(df, ["v"], [0.25, 0.5, 0.75])["v"]
     assert got == pytest.approx(list(np.quantile(values, [0.25, 0.5, 0.75])), rel=1e-12)
 
 
+@pytest.mark.parametrize("collected", [1, 40, 5000])
+def test_quantiles_narrow_down_to_few_values(spark, collected):
+    rng = np.random.default_rng(collected)
+    columns = {"even": rng.normal(size=30_000), "hot": np.where(rng.random(30_000) < 0.6, 7.0, rng.integers(0, 15, 30_000)),
+               "two": np.repeat([1.0, 2.0], 15_000), "one": np.full(30_000, 3.0)}
+    df = spark.createDataFrame(list(zip(*[c.tolist() for c in columns.values()], [None] * 30_000, strict=True)),
+                               ", ".join(f"{c} double" for c in [*columns, "none"]))
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = stats.exact_quantiles(df, [*columns, "none"], probs, collected)
+    for name, values in columns.items():
+        assert got[name] == pytest.approx(list(np.quantile(values, probs)), rel=1e-12), name
+    assert got["none"] == [None] * 5
+
+
 def test_profile_matches_pandas(spark, sf0001):
     got = {r.column_name: r for r in jobs.data_profile(spark, sf0001).collect()}
     pdf = Tables(spark, sf0001).sugar_sales.toPandas()

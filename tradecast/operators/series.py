@@ -268,18 +268,29 @@ def clean_series(df: DataFrame, keys=SERIES_KEYS, date: str = "date", required=(
     every column are kept once; rows are ordered by date and then every other
     column ascending; each null takes the latest earlier non-null value of its
     column within the series (leading nulls stay). ``position`` is 0-based.
+
+    Rows are sorted into ranges of about equal size and filled inside each; then the last
+    known values go on to the next range of the series. So a series with much of
+    the table is spread over many tasks.
     """
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"training table lacks required columns: {missing}")
     others = [c for c in df.columns if c not in keys and c != date]
-    dedup = df.filter(F.col(date).isNotNull()).dropDuplicates()
     order = [F.col(date).asc(), *[F.col(c).asc_nulls_first() for c in others]]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    rows = df.filter(F.col(date).isNotNull()).dropDuplicates()
+    # The ranges are stored, so that a row never changes its range when a task is repeated.
+    ranged = rows.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy(*keys, "_range").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = dedup.select(
-        *keys, date,
-        *[F.last(F.col(c), ignorenulls=True).over(running).alias(c) for c in others],
-        (F.row_number().over(w) - 1).cast("int").alias("position"),
-    )
-    return filled
+    filled = ranged.select(*keys, "_range", date, F.row_number().over(w).alias("_row"),
+                           *[F.last(F.col(c), ignorenulls=True).over(running).alias(c) for c in others])
+    # One row for each range of a series: how many rows it has, and its last known values.
+    ends = filled.groupBy(*keys, "_range").agg(
+        F.max("_row").alias("_rows"), *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_row"))).alias(c) for c in others])
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"),
+                          *[F.last(F.col(c), ignorenulls=True).over(before).alias(f"_last_{c}") for c in others])
+    return join_keys(filled, carried, (*keys, "_range")).select(
+        *keys, date, *[F.coalesce(F.col(c), F.col(f"_last_{c}")).alias(c) for c in others],
+        (F.col("_before") + F.col("_row") - 1).cast("int").alias("position"))

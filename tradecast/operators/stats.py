@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,46 +13,73 @@ from tradecast.functions.columns import market_key
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def exact_quantiles(df: DataFrame, column: str, probs) -> list[float | None]:
-    """Exact quantiles with linear interpolation between closest ranks.
+SKETCH_ACCURACY = 10_000
+COLLECTED_VALUES = 20_000
 
-    The column is range-sorted across the cluster and checkpointed, each
-    partition's row count gives its global rank offset, and only the rows
-    at the wanted ranks reach the driver: no task or driver ever holds the
-    whole column.
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                    collected: int = COLLECTED_VALUES) -> dict[str, list[float | None]]:
+    """Exact quantiles of several columns, with linear interpolation between closest ranks; None without values.
+
+    A sketch brackets each wanted rank, and one scan counts the values below the bracket and inside it.
+    This repeats within the brackets until each holds one distinct value, or at most ``collected`` rows, which then
+    reach the driver as values with counts. All columns share every scan. Nothing is sorted
+    as a whole, and rows with equal values are counted where they lie.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    ordered = values.orderBy("v").withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    counts = sorted((r["_pid"], r["n"]) for r in
-                    ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    n = sum(c for _, c in counts)
-    if n == 0:
-        return [None for _ in probs]
-    offsets, start = [], 0
-    for pid, c in counts:
-        offsets.append((pid, start, c))
-        start += c
-
-    def locate(rank):
-        for pid, first, c in offsets:
-            if first <= rank < first + c:
-                return pid, rank - first
-        raise IndexError(rank)
-
-    plan = []
-    for p in probs:
-        h = p * (n - 1)
-        lo, hi = int(math.floor(h)), int(math.ceil(h))
-        plan.append((locate(lo), locate(hi), h - lo))
-    wanted = sorted({loc for a, b, _ in plan for loc in (a, b)})
-    pids = sorted({pid for pid, _ in wanted})
-    local = (ordered.filter(F.col("_pid").isin(pids))
-             .withColumn("_i", F.row_number().over(Window.partitionBy("_pid").orderBy("v")) - 1))
-    cond = F.lit(False)
-    for pid, i in wanted:
-        cond = cond | ((F.col("_pid") == pid) & (F.col("_i") == i))
-    picked = {(r["_pid"], r["_i"]): r["v"] for r in local.filter(cond).collect()}
-    return [picked[a] + frac * (picked[b] - picked[a]) for a, b, frac in plan]
+    values = {c: F.col(c).cast("double") for c in columns}
+    sizes = df.agg(*[F.count(v).alias(c) for c, v in values.items()], *[F.min(v).alias(f"{c}_low") for c, v in values.items()],
+                   *[F.max(v).alias(f"{c}_high") for c, v in values.items()]).first().asDict()
+    wanted = {(c, p): p * (sizes[c] - 1) for c in columns for p in probs if sizes[c]}
+    # low, high, values below low, values from low to high
+    brackets = {t: (sizes[f"{t[0]}_low"], sizes[f"{t[0]}_high"], 0, sizes[t[0]]) for t in wanted}
+    while wide := {t: b for t, b in brackets.items() if b[0] < b[1] and b[3] > collected}:
+        shares = {}
+        for i, (t, (low, high, below, inside)) in enumerate(wide.items()):
+            share = [(wanted[t] - below) / inside - 2 / SKETCH_ACCURACY, (wanted[t] - below + 1) / inside + 2 / SKETCH_ACCURACY]
+            v = values[t[0]]
+            shares[t] = F.percentile_approx(F.when(v.between(low, high), v), [min(1.0, max(0.0, s)) for s in share],
+                                            SKETCH_ACCURACY).alias(str(i))
+        found = dict(zip(wide, df.agg(*shares.values()).first(), strict=True))
+        counts = df.agg(*[c for t, (low, high) in found.items() for v in [values[t[0]]]
+                          for c in (F.count_if(v < low), F.count_if(v.between(low, high)))]).first()
+        for i, (t, (low, high)) in enumerate(found.items()):
+            below, inside = counts[2 * i], counts[2 * i + 1]
+            old_low, old_high, old_below, old_inside = wide[t]
+            first, last = math.floor(wanted[t]), math.ceil(wanted[t])
+            if below <= first and last < below + inside and inside < old_inside:
+                brackets[t] = (low, high, below, inside)
+            elif last < below:
+                brackets[t] = (old_low, math.nextafter(low, -math.inf), old_below, below - old_below)
+            elif first >= below + inside:
+                brackets[t] = (math.nextafter(high, math.inf), old_high, below + inside, old_below + old_inside - below - inside)
+            else:
+                # The two ranks lie on both sides of an edge, or the bracket holds few distinct values.
+                brackets[t] = (old_low, old_high, old_below, old_inside)
+                collected = max(collected, old_inside)
+    open_ = [t for t, b in brackets.items() if b[0] < b[1]]
+    lists = {t: [] for t in open_}
+    if open_:
+        tagged = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.when(values[t[0]].between(*brackets[t][:2]), values[t[0]])
+                                              .alias("v")) for i, t in enumerate(open_)]))
+        for r in (df.select(tagged.alias("t")).where("t.v is not null").groupBy("t.i", "t.v").count().orderBy("i", "v").collect()):
+            lists[open_[r["i"]]].append((r["v"], r["count"]))
+
+    def at(target, rank: int) -> float:
+        low, _, below, _ = brackets[target]
+        for value, n in lists.get(target, []):
+            below += n
+            if rank < below:
+                return value
+        return low
+
+    def quantile(target) -> float | None:
+        if target not in wanted:
+            return None
+        rank = wanted[target]
+        low, high = at(target, math.floor(rank)), at(target, math.ceil(rank))
+        return low + (rank - math.floor(rank)) * (high - low)
+
+    return {c: [quantile((c, p)) for p in probs] for c in columns}
 
 
 def data_profile(df: DataFrame, numeric: list[str] | None = None) -> DataFrame:
@@ -73,13 +100,14 @@ def data_profile(df: DataFrame, numeric: list[str] | None = None) -> DataFrame:
         exprs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
                   F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
     stats = df.agg(*exprs).first().asDict()
+    quartiles = exact_quantiles(df, numeric, [0.25, 0.5, 0.75])
     rows = []
     for c in cols:
         rec = {"column_name": c, "rows": stats["_rows"], "columns": len(cols), "nulls": stats[f"{c}__nulls"],
                "count": None, "mean": None, "std": None, "min": None, "p25": None, "p50": None, "p75": None,
                "max": None}
         if c in numeric:
-            q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+            q = quartiles[c]
             std = stats[f"{c}__std"]
             rec.update({"count": stats[f"{c}__count"], "mean": stats[f"{c}__mean"],
                         "std": None if std is None or (isinstance(std, float) and math.isnan(std)) else std,

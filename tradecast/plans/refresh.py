@@ -7,37 +7,37 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradecast.operators.series import SERIES_KEYS, daily_sales_series, with_series_key
+from tradecast.operators.series import SERIES_KEYS, daily_sales_series, join_keys, with_series_key
 
 KEYS = [*SERIES_KEYS, "sale_date"]
 
 
-def refresh_daily_series(stored: DataFrame, sales: DataFrame, cutoff: Column, folder: str) -> DataFrame:
-    """Upsert the stored daily series from ledger rows changed since ``cutoff``.
+def places_of(sales: DataFrame) -> DataFrame:
+    """The series and day that each sale counts for, by sale id."""
+    return with_series_key(sales).select("id", *KEYS)
 
-    Days touched by rows created or updated at or after the cutoff, or without a
-    time stamp, are
-    recomputed from all of their current rows; stored days whose key no
-    longer has any ledger row are dropped (found from a key-only scan); other
-    stored days are kept as they are. The new series and the next cutoff are
-    written under ``folder``.
-    """
-    keyed = with_series_key(sales)
-    changed = keyed.filter((F.col("created_at") >= cutoff) | (F.col("updated_at") >= cutoff)
-                           | F.col("created_at").isNull() | F.col("updated_at").isNull())
-    touched = changed.select(*[F.col(k).alias(f"_t_{k}") for k in KEYS]).distinct()
-    live = keyed.select(*[F.col(k).alias(f"_l_{k}") for k in KEYS]).distinct()
 
-    def on(df: DataFrame, other: DataFrame, prefix: str):
-        return [df[k].eqNullSafe(other[f"{prefix}{k}"]) for k in KEYS]
+def refresh_daily_series(stored: DataFrame, places: DataFrame, sales: DataFrame, cutoff: Column, folder: str) -> DataFrame:
+    """Bring the stored daily series up to date with the ledger, recomputing only days that changed.
 
-    recomputed = daily_sales_series(keyed.join(touched, on(keyed, touched, "_t_"), "left_semi").drop("market_key"))
-    kept = (stored.join(touched, on(stored, touched, "_t_"), "left_anti")
-            .join(live, on(stored, live, "_l_"), "left_semi"))
-    result = kept.unionByName(recomputed)
-    result.write.parquet(f"{folder}/daily_series")
-    next_cutoff = sales.agg(F.max(F.greatest("created_at", "updated_at"))).first()[0]
+    ``places`` is ``places_of`` the ledger that ``stored`` was made from. It tells which day a sale counted for
+    before it was moved or deleted, so that day is recomputed as well as the new one. Rows count as changed when
+    they were created or updated at or after ``cutoff``, or lack a time stamp. The new series and places
+    and the next cutoff are written under ``folder``.
+    """
+    changed = sales.filter((F.col("created_at") >= cutoff) | (F.col("updated_at") >= cutoff)
+                           | F.col("created_at").isNull() | F.col("updated_at").isNull())
+    new_places = places_of(changed)
+    moved = places.join(changed.select("id"), "id", "left_semi")
+    deleted = places.join(sales.select("id"), "id", "left_anti")
+    new_places.unionByName(moved).unionByName(deleted).select(KEYS).distinct().write.parquet(f"{folder}/touched_days")
     spark = sales.sparkSession
+    touched = spark.read.parquet(f"{folder}/touched_days")
+    recomputed = daily_sales_series(join_keys(with_series_key(sales), touched, KEYS, "left_semi").drop("market_key"))
+    join_keys(stored, touched, KEYS, "left_anti").unionByName(recomputed).write.parquet(f"{folder}/daily_series")
+    (places.join(changed.select("id"), "id", "left_anti").join(sales.select("id"), "id", "left_semi")
+     .unionByName(new_places).write.parquet(f"{folder}/places"))
+    next_cutoff = sales.agg(F.max(F.greatest("created_at", "updated_at"))).first()[0]
     spark.createDataFrame([(json.dumps({"cutoff": str(next_cutoff)}),)], "value string").coalesce(1).write.text(
         f"{folder}/next_cutoff")
     return spark.read.parquet(f"{folder}/daily_series")
