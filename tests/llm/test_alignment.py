@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tradecast.llm.alignment import align_tokens
+from tradecast.llm.alignment import align_tokens, rate_links
 from tradecast.llm.encoders import byte_letters
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -82,12 +82,13 @@ def test_matches_a_plain_alignment(spark, chunk_bytes):
     texts = ODD + ["".join(rng.choice("aAé 'ts.,<|>1\n\tßЖ▁ ") for _ in range(50)) for _ in range(200)]
     texts += [" ".join(rng.choice(["thatre", "un", "Thing,", "ciónado.", "of\nthe", "12.5", "(x)"]) for _ in range(30)) for _ in range(100)]
     docs = spark.createDataFrame([(i, t, -1) for i, t in enumerate(texts)], "doc_id long, text string, chunk int").repartition(3)
-    got = [tuple(r)[1:] for r in sorted(align_tokens(docs, *FILES, chunk_bytes=chunk_bytes).collect())]
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+    got = [tuple(r)[1:] for r in sorted(rate_links(align_tokens(docs, *FILES, chunk_bytes=chunk_bytes)).select(columns).collect())]
     for text, found, want in zip(texts, got, expected(texts), strict=True):
         assert found == want, text
 
 
 def test_null_keys_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "one two"), (None, "one two"), (None, None)], "doc_id long, text string")
-    assert sorted(r["count_sum"] for r in align_tokens(docs, *FILES).collect()) == [0, 4, 4]
-    assert align_tokens(docs.limit(0), *FILES).count() == 0
+    assert sorted(r["count_sum"] for r in rate_links(align_tokens(docs, *FILES)).collect()) == [0, 4, 4]
+    assert rate_links(align_tokens(docs.limit(0), *FILES)).count() == 0

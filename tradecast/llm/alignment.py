@@ -7,14 +7,13 @@ Doubling all pointers at once (pointer jumping) leads each to the last token of
 group after a few steps, which then names the group.
 
 How often two tokens are linked over the corpus tells translations of a token apart
-from chance. Documents are dealt into chunks by hash. Each chunk counts its own
-pairs first, so what moves grows with distinct pairs and not with tokens; then
-every chunk meets the totals of its pairs only.
+from chance. Every text is encoded once, and its distinct pairs are stored. Runs of
+neighbouring documents count their pairs together and later meet the totals of those
+pairs only, so no task needs the counts of the whole corpus.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,22 +21,28 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradecast.llm.encoders import WordEncoder, byte_letters
+from tradecast.llm.packing import slices
 from tradecast.llm.tables import saved
 
-CHUNK_BYTES = 16 << 20
-_RUN_BYTES = 4 << 20
-_RUN_LINKS = 4_000_000
-_WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
+CHUNK_BYTES = 6 << 20
+_RUN_BYTES = 2 << 20
+_RUN_LINKS = 1_000_000
+_RUN_TOKENS = 200_000
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-def stretches(text: str) -> list[str]:
-    """The text between single spaces; wider white space stays whole. No token of either kind crosses such a space."""
-    return _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+def split_texts(texts: list[str]) -> list[list[str]]:
+    """Each text cut at single spaces between words; wider white space stays whole. No token of either kind crosses such a space."""
+    parts = [t.split(" ") if t else [] for t in texts]
+    # A part that is empty or has white space at an end comes from wider space.
+    wide = {p for p in set().union(*parts) if p != p.strip() or not p}
+    return [_SINGLE_SPACE.split(t) if wide and not wide.isdisjoint(p) else p for t, p in zip(texts, parts, strict=True)]
 
 
 def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -112,25 +117,19 @@ class Chunk:
     n_links: np.ndarray
 
     @classmethod
-    def read(cls, texts: pa.ChunkedArray, vocabularies: Vocabularies) -> Chunk:
+    def read(cls, texts: pa.Array, vocabularies: Vocabularies) -> Chunk:
         numbers: dict[str, int] = {}
-        words, sizes, run, held = [np.zeros(0, np.int32)], [], [], 0
-
-        def close() -> None:
+        words, sizes = [np.zeros(0, np.int32)], []
+        length = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        low = 0
+        while low < len(texts):
+            high = max(low + 1, int(np.searchsorted(length, (length[low - 1] if low else 0) + _RUN_BYTES, "right")))
+            run = split_texts(texts.slice(low, high - low).to_pylist())
             new = set().union(*run).difference(numbers)
             numbers.update(zip(new, range(len(numbers), len(numbers) + len(new)), strict=True))
             sizes.extend(map(len, run))
             words.append(np.fromiter(map(numbers.__getitem__, chain.from_iterable(run)), np.int32, sum(map(len, run))))
-            run.clear()
-
-        for text in texts:
-            text = text.as_py()
-            run.append(stretches(text) if text else [])
-            held += len(text or "")
-            if held > _RUN_BYTES:
-                close()
-                held = 0
-        close()
+            low = high
         parts, *encoded = vocabularies.encode(list(numbers))
         place = np.zeros(len(parts), np.int32)
         place[[numbers[p] for p in parts]] = np.arange(len(parts))
@@ -177,23 +176,24 @@ class Chunk:
         total = bounds_of(values[self.words].astype(np.int64))
         return total[self.text_bounds[1:]] - total[self.text_bounds[:-1]]
 
-    def texts_per_pair(self) -> np.ndarray:
-        """In how many texts each of ``pairs`` is linked."""
-        seen, start = np.zeros(len(self.pairs), np.int64), bounds_of(self.n_links)
-        usable, load = self.usable(), bounds_of(self.sums(self.n_links))
-        low = 0
+    def pairs_by_text(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the distinct pairs of each text begin, the pairs' positions in ``pairs``, and how often the text links them."""
+        start, usable = bounds_of(self.n_links), self.usable()
+        load = bounds_of(self.sums(self.n_links))
+        per_text, pairs, times, low = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
         while low < len(usable):
             high = max(low + 1, int(np.searchsorted(load, load[low] + _RUN_LINKS, "right")) - 1)
-            words = self.words[self.text_bounds[low] : self.text_bounds[high]].astype(np.int64)
+            words = self.words[self.text_bounds[low] : self.text_bounds[high]]
             text = np.repeat(np.arange(high - low), np.diff(self.text_bounds[low : high + 1]))
-            kept = usable[low:high][text]
-            text, words = np.divmod(np.unique(text[kept] * len(self.exact) + words[kept]), max(1, len(self.exact)))
-            pair = self.link_pair[ranges(start[words], self.n_links[words])]
-            both = np.unique(np.repeat(text, self.n_links[words]) * len(self.pairs) + pair)
-            if len(both):
-                seen += np.bincount(both % len(self.pairs), minlength=len(self.pairs))
+            words, text = words[usable[low:high][text]], text[usable[low:high][text]]
+            linked = self.link_pair[ranges(start[words], self.n_links[words])]
+            both, n = np.unique(np.repeat(text, self.n_links[words]) * len(self.pairs) + linked, return_counts=True)
+            text, pair = np.divmod(both, max(1, len(self.pairs)))
+            per_text.append(np.bincount(text, minlength=high - low))
+            pairs.append(pair)
+            times.append(n)
             low = high
-        return seen
+        return bounds_of(np.concatenate([np.zeros(0, np.int64), *per_text])), np.concatenate(pairs), np.concatenate(times)
 
     def written(self) -> Iterator[str]:
         """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
@@ -201,8 +201,10 @@ class Chunk:
         kind = np.repeat([0, 1], [len(i) for i in self.ids])
         order = np.argsort(groups * 2 + kind, kind="stable")
         step = np.diff(groups[order] * 2 + kind[order], append=-1)
-        after = np.where(step == 0, ",", np.where((step == 1) & (kind[order] == 0), "|", ";")).tolist()
-        everything = "".join(chain.from_iterable(zip(map(str, ids[order].tolist()), after, strict=True)))
+        after = np.where(step == 0, ",", np.where((step == 1) & (kind[order] == 0), "|", ";"))
+        everything = "".join(
+            "".join(chain.from_iterable(zip(map(str, ids[order[i : i + _RUN_TOKENS]].tolist()), after[i : i + _RUN_TOKENS].tolist(),
+                                            strict=True))) for i in range(0, len(order), _RUN_TOKENS))
         owner = np.concatenate([np.repeat(np.arange(len(self.exact)), c) for c in self.counts])
         letters = np.searchsorted(10 ** np.arange(1, 12), ids, "right") + 2
         cut = bounds_of(np.bincount(owner, letters, len(self.exact)).astype(np.int64)).tolist()
@@ -211,48 +213,81 @@ class Chunk:
             yield ";".join(map(own.__getitem__, self.words[low:high].tolist())) if usable else ""
 
 
+FOUND = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups": "string", "chunk": "long",
+         "pairs": "array<long>", "times": "array<int>"}
+
+
+def _runs(batches: Iterator[pa.RecordBatch], text: str, limit: int) -> Iterator[pa.Table]:
+    """Rows in runs of about ``limit`` bytes of text."""
+    held, size = [], 0
+    for part in chain.from_iterable(slices(b, text, limit) for b in batches):
+        own = pc.sum(pc.binary_length(part.column(text))).as_py() or 0
+        if held and size + own > limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+        held.append(part)
+        size += own
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def align_tokens(docs: DataFrame, file_a: str, file_b: str, key: str = "doc_id", text: str = "text",
                  chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """For every document its tokens under A and B, their groups and how usual its links are in the corpus.
-
-    ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and overlapping
-    pairs. A pair's count is the number of documents that hold it: ``count_sum`` adds it up over
-    the links, ``n_best`` counts links that are the most frequent of their A token. ``groups`` lists
-    the ids of each group. A text that is null or empty, or that a tokenizer does not give back byte by
-    byte, has zeros and no groups. Repeated rows count as documents of their own. Other columns of
-    ``docs`` are left out.
+    """For every document its tokens under A and B, and the groups and links between them.
+
+    ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and overlapping pairs; ``groups`` lists
+    the ids of each group as ``a1,a2|b1;a3|b2``. ``pairs`` are the distinct linked pairs, the A id in the upper 32
+    bits, and ``times`` how often each is linked; ``rate_links`` needs both and ``chunk``. A text that is null or
+    empty, or that a tokenizer does not give back byte by byte, has zeros and no groups. Repeated rows
+    and null keys are documents of their own. Other columns of ``docs`` are left out.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(1, math.ceil(total / chunk_bytes))
-    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("key", "text"), F.lit(chunks)).cast("int"))
-
-    def count(table: pa.Table) -> pa.Table:
-        chunk = Chunk.read(table.column("text"), _vocabularies(file_a, file_b))
-        seen = chunk.texts_per_pair()
-        own = np.full(int((seen > 0).sum()), table.column("chunk")[0].as_py(), np.int32)
-        return pa.table({"chunk": own, "pair": chunk.pairs[seen > 0], "n": seen[seen > 0]})
-
-    # The counts are used three times, and each use would encode the corpus again.
-    parts = saved(dealt.groupBy("chunk").applyInArrow(count, "chunk int, pair long, n long"), "pair-counts")
+    schema = docs.select("key", *[F.lit(None).cast(t).alias(c) for c, t in FOUND.items()]).schema
+
+    def read(table: pa.Table, number: int) -> pa.Table:
+        chunk = Chunk.read(table.column("text").combine_chunks(), _vocabularies(file_a, file_b))
+        usable = chunk.usable()
+        counts = [np.where(usable, chunk.sums(v), 0) for v in (*chunk.counts, chunk.n_groups, chunk.n_links)]
+        bounds, pairs, times = chunk.pairs_by_text()
+        edge = pa.array(bounds.astype(np.int32))
+        lists = [pa.ListArray.from_arrays(edge, pa.array(v)) for v in (chunk.pairs[pairs], times.astype(np.int32))]
+        return pa.Table.from_arrays([table.column("key"), *map(pa.array, counts), pa.array(chunk.written(), pa.string()),
+                                     pa.array(np.full(len(table), number)), *lists], names=schema.names)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for k, table in enumerate(_runs(batches, "text", chunk_bytes)):
+            # Nothing of a run outlives it, so that a worker holds one at a time.
+            yield from read(table, first + k).to_batches(max_chunksize=500)
+
+    return docs.mapInArrow(align, schema).withColumnRenamed("key", key)
+
+
+def rate_links(aligned: DataFrame) -> DataFrame:
+    """Aligned documents with ``n_best`` and ``count_sum``, which say how usual their links are in the corpus.
+
+    A pair's count is the number of documents that link it. ``count_sum`` adds it up over a document's links; ``n_best``
+    counts the links that are the most frequent of their A token, ties included. ``chunk``, ``pairs``
+    and ``times`` are dropped, all other columns stay.
+    """
+    stored = saved(aligned, "aligned")
+    parts = saved(stored.select("chunk", F.explode("pairs").alias("pair")).groupBy("chunk", "pair")
+                  .agg(F.count("pair").alias("n")), "pair-counts")
     totals = parts.groupBy("pair").agg(F.sum("n").alias("total"))
     # At most one row for each id of A.
     best = F.broadcast(totals.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("total").alias("most")))
     rated = (parts.drop("n").join(totals, "pair").join(best, F.shiftright("pair", 32) == F.col("a"))
              .select("chunk", "pair", "total", (F.col("total") == F.col("most")).alias("best")))
-    out = dealt.select("key", *[F.lit(0).cast("long").alias(c) for c in
-                                ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")], F.lit("").alias("groups")).schema
+    kept = [c for c in stored.columns if c not in ("chunk", "pairs", "times")]
+    schema = stored.select(*kept, F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum")).schema
 
     def finish(table: pa.Table, known: pa.Table) -> pa.Table:
-        chunk = Chunk.read(table.column("text"), _vocabularies(file_a, file_b))
-        total, top = np.zeros(len(chunk.pairs), np.int64), np.zeros(len(chunk.pairs), np.int64)
-        at = np.searchsorted(chunk.pairs, known.column("pair").to_numpy())
-        total[at], top[at] = known.column("total").to_numpy(), known.column("best").to_numpy()
-        edge = bounds_of(chunk.n_links)
-        per_part = [np.diff(bounds_of(v[chunk.link_pair])[edge]) for v in (top, total)]
-        usable = chunk.usable()
-        sums = [np.where(usable, chunk.sums(v), 0) for v in (*chunk.counts, chunk.n_groups, chunk.n_links, *per_part)]
-        return pa.Table.from_arrays([table.column("key"), *map(pa.array, sums), pa.array(chunk.written(), pa.string())],
-                                    names=out.names)
-
-    return dealt.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(finish, out).withColumnRenamed("key", key)
+        known = known.sort_by("pair")
+        lists = [table.column(c).combine_chunks() for c in ("pairs", "times")]
+        edge = bounds_of(pc.list_value_length(lists[0]).to_numpy())
+        pairs, times = (v.flatten().to_numpy() for v in lists)
+        at = np.searchsorted(known.column("pair").to_numpy(), pairs)
+        sums = [np.diff(bounds_of(known.column(c).to_numpy()[at] * times)[edge]) for c in ("best", "total")]
+        return pa.Table.from_arrays([*[table.column(c) for c in kept], *[pa.array(s.astype(np.int64)) for s in sums]], names=schema.names)
+
+    return stored.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(finish, schema)

@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradecast.llm.alignment import align_tokens
+from tradecast.llm.alignment import align_tokens, rate_links
 from tradecast.llm.decontaminate import contaminated
 from tradecast.llm.jaccard import similar_groups
 from tradecast.llm.language_model import score_texts
@@ -157,5 +157,5 @@ def verify_manifest(spark: SparkSession, location: str) -> DataFrame:
 def align_tokenizers(spark: SparkSession, location: str) -> DataFrame:
     """How a byte-level and a SentencePiece vocabulary split every document, with a digest of the token groups."""
     aligned = align_tokens(documents(spark, location), tokenizer_file("byte_bpe_50k.json"), vocabulary_file())
-    return aligned.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256))
-                              .otherwise("")).drop("groups")
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
