@@ -36,10 +36,6 @@ def pct_change(current: Column, previous: Column) -> Column:
                   / previous.cast("double"))
 
 
-def half_up(c: Column, digits: int = 0) -> Column:
-    return F.round(c, digits)
-
-
 def thousands(c: Column, digits: int = 0) -> Column:
     """Round half away from zero, then group thousands with ','."""
     return F.format_number(F.round(c, digits), digits)
@@ -47,8 +43,3 @@ def thousands(c: Column, digits: int = 0) -> Column:
 
 def month_start(c="sale_date") -> Column:
     return F.trunc(col(c), "month")
-
-
-def newest_first(created="created_at", ident="id") -> list[Column]:
-    """The order of "newest": latest creation first, ties to the larger id."""
-    return [F.col(created).desc_nulls_last(), F.col(ident).desc()]

@@ -15,10 +15,8 @@ SAFETY_BUFFER = 0.15
 CRITICAL_GAP = 0.20
 OVERSTOCK_RATIO = 1.30
 
-# Advice texts; {g} is the gap in whole kg with thousands separators.
+# Advice texts.
 MSG_ADEQUATE = "Stock levels are adequate."
-MSG_URGENT = "URGENT: Order {g} kg immediately."
-MSG_CONSIDER = "Consider ordering {g} kg additional stock."
 MSG_OVERSTOCK = "Overstock warning: reduce next order."
 
 # Demand bands (kg) and their stock actions.

@@ -106,7 +106,8 @@ def read_training_files(spark: SparkSession, folder: str) -> DataFrame:
     cells = files.select("path", "content").mapInPandas(
         _file_cells, "source_file string, row_number int, date string, quantity string, price string")
     d = F.trim(F.col("date"))
-    serial = d.try_cast("double")
+    # Workbooks store dates as day numbers; in a CSV file a bare number is no date.
+    serial = F.when(F.lower("source_file").endswith(".xlsx"), d.try_cast("double"))
     date = F.coalesce(F.try_to_date(d, "yyyy-MM-dd"), F.try_to_date(d, "dd/MM/yyyy"),
                       F.when(serial.isNotNull(), F.date_add(F.lit("1899-12-30").cast("date"), serial.cast("int"))))
     return cells.select("source_file", "row_number", date.alias("date"),
