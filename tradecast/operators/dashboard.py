@@ -10,8 +10,6 @@ small table; owner results join to their one owner by key.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -311,11 +309,3 @@ def search_users(users: DataFrame, text: str) -> DataFrame:
     ranked = with_positions(hits, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], "rank")
     return ranked.select(F.col("rank").cast("int"), F.col("id").alias("user_id"), "username", "full_name", "role",
                          "is_active")
-
-
-def as_date(value) -> _dt.date:
-    if isinstance(value, _dt.datetime):
-        return value.date()
-    if isinstance(value, _dt.date):
-        return value
-    return _dt.date.fromisoformat(str(value)[:10])
