@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tradecast import schemas
 from tradecast.functions import display, rules
 from tradecast.functions.ids import not_yet_stored
-from tradecast.operators import audit, dashboard, entries, ledger, receipts, reports, scope, series, serving, stats, stock, suppliers
+from tradecast.operators import audit, curation, dashboard, entries, late_sales, ledger, receipts, reports, scope, series, serving, stats, stock, suppliers
 from tradecast.plans import accuracy, backtest, closing, forecast, importing, ordering, payload_forecast, publishing, report_figures, training
 from tradecast.session import as_of_timestamp, path_exists, resolve_as_of, run_folder, work_root, write_snapshot
 from tradecast.sources import exports, payloads
@@ -488,6 +488,36 @@ def forecast_from_payloads(spark: SparkSession, location: str) -> DataFrame:
                            "predicted_demand")
 
 
+# ---------------------------------------------------------------- ledger quality and stock planning
+
+def curate_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """A verdict on every sale; clean sales and the others are written as two tables, in one pass."""
+    judged = curation.judge_sales(_t(spark, location).sugar_sales)
+    folder = f"{run_folder(spark, 'curate_ledger')}/ledger"
+    part = F.when(F.col("verdict") == "clean", "clean").otherwise("quarantine")
+    judged.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    return spark.read.parquet(folder).select("id", "verdict", "market_key", "product_key", "season_key", "supplier_key",
+                                             "typical_quantity", "typical_price")
+
+
+def estimate_recent_months(spark: SparkSession, location: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Each month's recorded quantity, and what it will be once late-entered sales are in."""
+    sales = _t(spark, location).sugar_sales
+    as_of = as_of or sales.agg(F.trunc(F.max("created_at"), "month")).first()[0]
+    return late_sales.estimate_recent_months(sales, as_of)
+
+
+def stock_transfer_plan(spark: SparkSession, location: str) -> DataFrame:
+    """Stock to move from markets with a surplus to those that lack it, and what is left to order."""
+    t = _t(spark, location)
+    return stock.transfer_plan(t.stock_recommendations, t.demand_predictions)
+
+
+def tune_safety_buffer(spark: SparkSession, location: str, buffers=stock.BUFFERS) -> DataFrame:
+    """Lost sales against stock left over, for several buffers above the forecast."""
+    return stock.replay_buffers(series.training_features(series.daily_doubles(_t(spark, location).sugar_sales)), buffers)
+
+
 # ---------------------------------------------------------------- models
 
 def _space(preset: str):
@@ -550,6 +580,13 @@ def holdout_metrics(spark: SparkSession, location: str) -> DataFrame:
                                        "selected boolean")
 
 
+def holdout_stock_advice(spark: SparkSession, location: str) -> DataFrame:
+    """The saved model's stock advice over the holdout: the band of each series' first day, sales covered and missed."""
+    model, _, _ = _current_model(spark, location)
+    table = training.training_table(series.daily_doubles(_t(spark, location).sugar_sales))
+    return training.holdout_stock_advice(table.filter(F.col("side") == "test"), model)
+
+
 def holdout_comparison(spark: SparkSession, location: str, preset: str = "full") -> DataFrame:
     """Holdout actuals beside each model of the stored training run of this location."""
     return training.holdout_comparison(_trained(spark, location, preset))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradecast.functions.columns import market_key, month_start
-from tradecast.functions.rules import OVERSTOCK_RATIO, demand_band, interval, stock_advice, stock_position
+from tradecast.functions.rules import (
+    DEMAND_FLOOR, OVERSTOCK_RATIO, demand_band, interval, stand_in_model, stock_advice, stock_position)
+from tradecast.operators.series import SERIES_KEYS, series_window
 
 
 def replan(preds: DataFrame, recs: DataFrame) -> DataFrame:
@@ -69,3 +71,59 @@ def turnover_by_market(sales: DataFrame, recs: DataFrame, preds: DataFrame) -> D
         *keys, total.alias("total_sales"), F.coalesce("recommendations", none).alias("recommendations"), "avg_recommended",
         F.when(F.col("avg_recommended") != 0, total.cast("double") / F.col("avg_recommended")).alias("turnover"),
         F.coalesce("understocked", none).alias("understocked"), F.coalesce("overstocked", none).alias("overstocked"))
+
+
+def transfer_plan(recs: DataFrame, preds: DataFrame) -> DataFrame:
+    """How much each short market gets from which market with a surplus, and what must be ordered (no giving market).
+
+    Shortages and surpluses of a product are laid end to end, each largest first. Every stretch between two ends belongs to
+    one shortage and one surplus, so the plan has no more rows than there are markets, and no pairs are formed.
+    """
+    of = (preds.where("market_location is not null and product_type is not null")
+          .select(F.col("id").alias("prediction_id"), market_key().alias("market"), "product_type"))
+    newest = (recs.where("current_stock > 0").join(of, "prediction_id").groupBy("product_type", "market")
+              .agg(F.max_by(F.col("recommended_stock") - F.col("current_stock"), F.struct("created_at", "id")).alias("gap")))
+    kg = F.abs("gap").cast("decimal(20,2)")
+    short = F.col("gap") > 0
+    line = Window.partitionBy("product_type", "short").orderBy(F.desc("kg"), "market").rowsBetween(Window.unboundedPreceding, 0)
+    ends = (newest.where("gap <> 0").select("product_type", "market", short.alias("short"), kg.alias("kg"))
+            .withColumn("end", F.sum("kg").over(line)).groupBy("product_type", "end")
+            .agg(F.max(F.when(F.col("short"), F.col("market"))).alias("to"), F.max(F.when(~F.col("short"), F.col("market"))).alias("from")))
+    along = Window.partitionBy("product_type").orderBy("end")
+    onward = along.rowsBetween(0, Window.unboundedFollowing)
+    return ends.select(
+        "product_type", F.first("from", ignorenulls=True).over(onward).alias("from_market"),
+        F.first("to", ignorenulls=True).over(onward).alias("to_market"),
+        (F.col("end") - F.coalesce(F.lag("end").over(along), F.lit(0))).cast("decimal(20,2)").alias("kg"),
+    ).where("to_market is not null")
+
+
+BUFFERS = (0, 5, 10, 15, 20, 25, 30)
+
+
+def replay_buffers(features: DataFrame, buffers=BUFFERS) -> DataFrame:
+    """What each series would have sold and missed had stock been filled up to the forecast plus a buffer on every sale day.
+
+    ``features`` are training features. Stock left after a day is ``max(0, max(stock, level) - qty)``. With all
+    quantities up to that day added, this is a running maximum, so one window plays every buffer through.
+    """
+    exact = "decimal(30,8)"
+    w = series_window()
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    demand = F.greatest(F.lit(float(DEMAND_FLOOR)), stand_in_model(F.col("lag_1"), F.col("roll_7"), F.col("ema"), F.lit(0)))
+    days = features.where("market_key is not null").select(
+        *SERIES_KEYS, "sale_date", F.col("qty").cast(exact).alias("qty"), demand.alias("demand"))
+    days = days.withColumn("past", F.coalesce(F.sum("qty").over(before), F.lit(0)).cast(exact))
+    level = {b: (F.lit(1 + b / 100) * F.col("demand")).cast(exact) for b in buffers}
+    # Without stock, the sum of stock and past quantities is that of the quantities alone.
+    reached = {b: F.max(F.greatest(F.col("past") + F.col("qty"), F.col("past") + level[b])).over(before) for b in buffers}
+    plays = F.array(*[F.struct(F.lit(b).cast("int").alias("buffer"), level[b].alias("level"),
+                               F.coalesce(reached[b] - F.col("past"), F.lit(0)).cast(exact).alias("carried")) for b in buffers])
+    played = days.withColumn("plays", plays).select(*SERIES_KEYS, "qty", F.explode("plays").alias("p")).select(
+        *SERIES_KEYS, "p.buffer", "qty", "p.carried", F.greatest("p.level", "p.carried").alias("stock"))
+    sold = F.least("stock", "qty")
+    total = lambda c: F.sum(c).cast("double")
+    return played.groupBy(*SERIES_KEYS, "buffer").agg(
+        F.count(F.lit(1)).alias("days"), total(F.col("stock") - F.col("carried")).alias("ordered_kg"), total(sold).alias("sold_kg"),
+        total(F.col("qty") - sold).alias("lost_kg"), F.count_if(F.col("qty") - sold >= 0.005).alias("short_days"),
+        (total(F.col("stock") - sold) / F.count(F.lit(1))).alias("mean_left"))
