@@ -32,14 +32,21 @@ def _t(spark: SparkSession, location: str) -> Tables:
 
 # ---------------------------------------------------------------- reports
 
-def monthly_sales_report(spark: SparkSession, location: str, year="all") -> DataFrame:
-    """Monthly ledger report over all years (or one ``year``)."""
-    return reports.monthly_sales_report(_t(spark, location).sugar_sales, year)
+def _report_year(spark: SparkSession, sales: DataFrame, year):
+    """The year asked for, or "all"; by default that of the reporting date."""
+    return resolve_as_of(spark, sales).year if year is None else year
 
 
-def monthly_report_view(spark: SparkSession, location: str, year="all", start=None, end=None) -> DataFrame:
+def monthly_sales_report(spark: SparkSession, location: str, year=None) -> DataFrame:
+    """Monthly ledger report for one year, by default the current one, or "all"."""
+    sales = _t(spark, location).sugar_sales
+    return reports.monthly_sales_report(sales, _report_year(spark, sales, year))
+
+
+def monthly_report_view(spark: SparkSession, location: str, year=None, start=None, end=None) -> DataFrame:
     """Monthly report trimmed to a date range, with change, share and a totals row."""
-    return reports.monthly_report_view(_t(spark, location).sugar_sales, year, start, end)
+    sales = _t(spark, location).sugar_sales
+    return reports.monthly_report_view(sales, _report_year(spark, sales, year), start, end)
 
 
 def yearly_sales_report(spark: SparkSession, location: str) -> DataFrame:
@@ -292,11 +299,11 @@ def export_ledger_csv(spark: SparkSession, location: str) -> DataFrame:
     return exports.read_back_ledger_csv(spark, path)
 
 
-def export_monthly_csv(spark: SparkSession, location: str, year="all") -> DataFrame:
+def export_monthly_csv(spark: SparkSession, location: str, year=None) -> DataFrame:
     """Write the monthly report as a five-column CSV file and read it back."""
-    work_root(spark)
+    sales = _t(spark, location).sugar_sales
     path = f"{run_folder(spark, 'export_monthly_csv')}/monthly_csv"
-    exports.write_monthly_csv(reports.monthly_sales_report(_t(spark, location).sugar_sales, year), path)
+    exports.write_monthly_csv(reports.monthly_sales_report(sales, _report_year(spark, sales, year)), path)
     return exports.read_back_monthly_csv(spark, path)
 
 

@@ -1,7 +1,8 @@
 WITH base AS (
   SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, season, quantity_kg, price_per_kg,
          round(quantity_kg * price_per_kg, 2) AS revenue
-  FROM sugar_sales),
+  FROM sugar_sales
+  WHERE year(sale_date) = (SELECT year(greatest(CAST(max(greatest(created_at, updated_at)) AS DATE), max(sale_date)) + 1) FROM sugar_sales)),
 m AS (
   SELECT month, sum(quantity_kg) AS total_sales, sum(revenue) AS total_revenue,
          CAST(sum(price_per_kg) AS DOUBLE) / count(price_per_kg) AS avg_price,
