@@ -4,9 +4,10 @@ Documents with equal shingle sets form one node. Two sets as similar as the
 threshold share a shingle among the first few of each, in any fixed order, so
 only those are indexed, rare ones first. The index is used in two turns:
 
-1. Every node is compared with one hub of its index lists, twice over. Nodes that
-   a hub links are in one component, which answers their comparisons with each
-   other.
+1. Every node is compared with one hub of its index lists, twice over, each time
+   with another. The hub is the set with the fewest rare shingles, which is the
+   one that the others were copied from, if it is there. Nodes that a hub links are
+   in one component, which answers their comparisons with each other.
 2. Only nodes of different components meet again, and only where list position
    and set size still allow a link.
 
@@ -134,6 +135,18 @@ def _postings(docs: DataFrame, text: str, counts: np.ndarray, threshold: int) ->
     return docs.select(text).mapInArrow(run, "shingle long, node long, size int, place int")
 
 
+def one_list_each(postings: DataFrame) -> DataFrame:
+    """The index without lists that hold the same nodes as another.
+
+    A passage that some texts share gives such a list for each of its shingles. The first in the order of
+    shingles stays, where the positions of all its nodes are lowest and tell most about what can follow.
+    """
+    lists = postings.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"), F.sum("place").alias("places"))
+    first = lists.groupBy("n", "members").agg(F.min(F.struct("places", "shingle"))["shingle"].alias("shingle"))
+    return saved(postings.join(first, "shingle", "left_semi"), "index")
+
+
 def _sets(docs: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
     """The shingle sets of the given nodes, once each, with the upper 48 bits of every shingle.
 
@@ -205,7 +218,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     index = _postings(docs, text, counts, threshold)
     same = Window.partitionBy("shingle")
     index = index.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
-    index = saved(index.where("low < high").drop("low", "high").distinct(), "index")
+    index = one_list_each(saved(index.where("low < high").drop("low", "high").distinct(), "postings"))
 
     def fits(x: str, y: str) -> Column:
         # Shingles before the shared one differ, so the rest bounds what two sets can share.
@@ -213,7 +226,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return (100 + threshold) * most >= threshold * (F.col(f"{x}size") + F.col(f"{y}size"))
 
     def link(pairs: DataFrame) -> DataFrame:
-        return saved(_linked(saved(pairs, "pairs"), docs, text, threshold), "links")
+        return saved(_linked(pairs, docs, text, threshold), "links")
 
     def grouped(groups: DataFrame) -> DataFrame:
         """The index lists that still hold nodes of several components."""
@@ -223,11 +236,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
+    hubs = spark.createDataFrame([], "node long, used boolean")
     for _ in range(HUB_TURNS):
-        hub = F.min(F.struct("node", "group", "size", "place")).over(same)
-        near = grouped(groups).withColumn("hub", hub).where((F.col("group") != F.col("hub.group")) & fits("", "hub."))
-        new = link(near.groupBy(F.col("node").alias("a")).agg(F.min("hub.node").alias("b")))
-        links = links.unionByName(new)
+        hub = F.min(F.when(F.col("used").isNull(), F.struct("place", "node", "group", "size"))).over(same)
+        near = grouped(groups).join(hubs, "node", "left").withColumn("hub", hub)
+        near = near.where((F.col("group") != F.col("hub.group")) & fits("", "hub."))
+        pairs = saved(near.groupBy(F.col("node").alias("a")).agg(F.min(F.struct("hub.place", "hub.node"))["node"].alias("b")), "pairs")
+        hubs = hubs.unionByName(pairs.select(F.col("b").alias("node"), F.lit(True).alias("used"))).distinct()
+        links = links.unionByName(link(pairs))
         groups = components(links)
 
     step = math.log(100 / threshold)
@@ -238,7 +254,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .where((F.col("x.group") != F.col("y.group")) & fits("x.", "y.")
                     & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node")))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    groups = components(links.unionByName(link(pairs)))
+    groups = components(links.unionByName(link(saved(pairs, "pairs"))))
 
     members = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = members.where("size > 0").groupBy("group").agg(F.min(key).alias("component_id"))
