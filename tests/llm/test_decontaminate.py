@@ -20,7 +20,7 @@ def plain(docs, items):
         words = split(text)
         for i, item in items:
             own = split(item)
-            for at in range(len(words) - len(own) + 1 if own else 0):
+            for at in range(max(1, len(words) - len(own) + 1) if own else 0):
                 x, y = shingles(words[at : at + len(own)]), shingles(own)
                 if 100 * (x & y).total() >= 75 * (x | y).total() and (len(own) >= 5 or words == own):
                     out.add((d, i))
@@ -30,7 +30,7 @@ def plain(docs, items):
 def test_found_items_match_a_search_over_all_windows(spark):
     rng = random.Random(4)
     word = lambda: f"w{rng.randrange(3000)}"
-    items = [(i, " ".join(word() for _ in range(rng.randrange(7, 60)))) for i in range(30)]
+    items = [(i, " ".join(word() for _ in range(rng.choice([5, 6, rng.randrange(7, 60)])))) for i in range(30)]
     items += [(30, None), (31, ""), (32, items[0][1]), (33, "only three words"), (34, "a b a b a b a b a b a b")]
     docs = [(0, None), (1, ""), (2, "only three words"), (3, "Only  Three\nwords"), (4, "x a b a b a b a b a b a b a b y")]
     for n in range(5, 150):
@@ -38,6 +38,8 @@ def test_found_items_match_a_search_over_all_windows(spark):
         for _ in range(rng.randrange(0, 4)):
             copy[rng.randrange(len(copy))] = word()
         around = [word() for _ in range(rng.choice([0, 3, 100]))]
+        if n % 5 == 0:
+            copy, around = copy[: len(copy) - rng.randrange(1 + len(copy) // 4)], []
         at = rng.randrange(len(around) + 1)
         docs.append((n, "  ".join(around[:at] + [w.upper() for w in copy] + around[at:])))
     found = contaminated(spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as words", "2 as item"),

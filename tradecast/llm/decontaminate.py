@@ -20,8 +20,6 @@ SHINGLE_WORDS = 5
 THRESHOLD_PCT = 75
 RADIUS = 23
 """Fingerprints of texts at the threshold differ in 11 of 64 bits on average; this is four deviations more."""
-STRIDE = 3
-"""Every third shingle of a document is looked up: a copy above the threshold keeps more than two thirds."""
 MAX_BROADCAST_SHINGLES = 1_000_000
 """More benchmark shingles or windows than this, about 40 MB, are joined by shuffling, not sent to every task."""
 _BITS = 64
@@ -38,10 +36,10 @@ def _shingle(words: Column, at: Column) -> Column:
     return F.xxhash64(F.slice(words, at + 1, SHINGLE_WORDS))
 
 
-def _shingles(words: Column, stride: int = 1) -> Column:
+def _shingles(words: Column) -> Column:
     """Places and hashes of a word sequence's shingles."""
     last = F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))
-    places = F.when(F.size(words) > 0, F.sequence(F.lit(0), last, F.lit(stride)))
+    places = F.when(F.size(words) > 0, F.sequence(F.lit(0), last))
     return F.transform(places, lambda i: F.struct(i.alias("place"), _shingle(words, i).alias("shingle")))
 
 
@@ -85,19 +83,21 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     docs = docs.select(F.struct(F.col(key).alias("key")).alias("doc"), F.col(text).alias("text"))
     # Only hits leave this scan; the texts are read again for the documents that have any.
     words = docs.select("doc", _words("text").alias("words"))
-    seeds = words.select("doc", F.size("words").alias("size"), F.explode(_shingles(F.col("words"), STRIDE)).alias("own"))
+    seeds = words.select("doc", F.size("words").alias("size"), F.explode(_shingles(F.col("words"))).alias("own"))
     seeds = seeds.select("doc", "size", F.col("own.place").alias("at"), F.col("own.shingle").alias("shingle"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("size") - F.col("n_words")))
     few = grams.count() <= MAX_BROADCAST_SHINGLES
     windows = seeds.join(F.broadcast(grams) if few else grams, "shingle")
-    windows = saved(windows.select("doc", "item_row", "n_words", start.alias("start")).distinct(), "windows")
+    # A text shorter than the item is a window as a whole.
+    held = F.least("n_words", "size").alias("held")
+    windows = saved(windows.select("doc", "item_row", "n_words", start.alias("start"), held).distinct(), "windows")
 
-    places = windows.groupBy("doc").agg(F.collect_set(F.struct("start", "n_words")).alias("places"))
+    places = windows.groupBy("doc").agg(F.collect_set(F.struct("start", "n_words", "held")).alias("places"))
     few = windows.count() <= MAX_BROADCAST_SHINGLES
     cut = docs.join(F.broadcast(places) if few else places, "doc").withColumn("words", _words("text"))
     cut = cut.select("doc", "words", F.explode("places").alias("window")).select(
         "doc", "window.*", F.slice("words", F.col("window.start") + 1, F.col("window.n_words")).alias("words"))
-    window_keys = ["doc", "start", "n_words"]
+    window_keys = ["doc", "start", "n_words", "held"]
     own = cut.select(*window_keys, F.explode(_shingles(F.col("words"))["shingle"]).alias("shingle"))
     own = saved(own.groupBy(*window_keys, "shingle").agg(F.count("*").alias("n")), "window-shingles")
     weights = grams.groupBy("item_row", "n_words", "shingle").agg(F.count("*").alias("n"))
@@ -111,7 +111,7 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
 
     shared = (near.join(own, window_keys).join(weights.withColumnRenamed("n", "m"), ["item_row", "n_words", "shingle"])
               .groupBy(*window_keys, "item_row").agg(F.sum(F.least("n", "m")).alias("shared")))
-    total = 2 * F.greatest(F.col("n_words") - SHINGLE_WORDS + 1, F.lit(1))
+    total = sum(F.greatest(F.col(n) - SHINGLE_WORDS + 1, F.lit(1)) for n in ("n_words", "held"))
     found = shared.withColumn("similarity", F.col("shared") / (total - F.col("shared")))
     found = found.where(100 * F.col("shared") >= threshold * (total - F.col("shared")))
     best = F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start")))
