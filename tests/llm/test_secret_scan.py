@@ -112,3 +112,14 @@ def test_table(spark):
     clean = redact_secrets(docs).collect()
     assert [r.text for r in clean] == ["a [secret] b", "a [secret] b", None, ""]
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+# The credential is made up for the test.
+@pytest.mark.parametrize("front", ["", "_", "a-", "id_", "key_", "/v1/"])
+@pytest.mark.parametrize("pack", [
+    lambda t: t, lambda t: t.decode().encode("utf-16-le"), lambda t: gzip.compress(b"first ") + gzip.compress(t)])
+def test_codes_behind_joined_text_in_members_and_wide_characters(front, pack):
+    code = base64.b64encode(pack(b"here is password=hunter2hunter2 for you")).decode()
+    found, closed = scan(f"see {front}{code} now")
+    assert closed == 0
+    assert any(depth and kind == 0 and 4 + len(front) <= start < end <= 4 + len(front) + len(code) for start, kind, end, depth in found)

@@ -40,6 +40,8 @@ CODE = re.compile(r"[A-Za-z0-9+/_-]+")
 CODE_LINES = re.compile(
     r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t>]*+[A-Za-z0-9+/_-]++)++")
 MIN_LINE = 16
+PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]1AY|\xfd7zXZ\x00")
+TWO_BYTE_TEXT = re.compile(r"(?:[\x01-\x7f]\0){8}|(?:\0[\x01-\x7f]){8}")
 
 MAX_UNPACKED = 64 << 20
 """Compressed data that unpacks to more bytes is left closed and counted in ``n_closed``."""
@@ -110,18 +112,25 @@ def _from_unicode(run: str) -> str | None:
 def _unpack(data: bytes) -> tuple[bytes | None, bool]:
     """Decompressed bytes if ``data`` is compressed, and whether it was too large to open."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-        opener = zlib.decompressobj(47)
+        start = lambda: zlib.decompressobj(47)
     elif data[:3] == b"BZh":
-        opener = bz2.BZ2Decompressor()
+        start = bz2.BZ2Decompressor
     elif data[:6] == b"\xfd7zXZ\x00":
-        opener = lzma.LZMADecompressor()
+        start = lzma.LZMADecompressor
     else:
         return None, False
-    try:
-        out = opener.decompress(data, MAX_UNPACKED + 1)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-        return None, False
-    return (None, True) if len(out) > MAX_UNPACKED else (out, False)
+    out = None
+    while data:
+        opener = start()
+        try:
+            part = opener.decompress(data, MAX_UNPACKED + 1 - len(out or b""))
+        except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+            break  # What follows the last member need not be compressed.
+        out = (out or b"") + part
+        if len(out) > MAX_UNPACKED:
+            return None, True
+        data = opener.unused_data
+    return out, False
 
 
 def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -151,47 +160,56 @@ def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def _from_base64(layer: Layer) -> Iterator[tuple[Layer | None, bool]]:
-    """A layer for each base64 run, with compressed data unpacked.
+    """Layers for each base64 run, with compressed data unpacked.
 
-    Bytes that are not UTF-8 are read as one character each: text may stand
-    between them.
+    Text that is joined to a run's front shifts its groups of four, so each run is
+    read from its first four characters. Bytes that are not UTF-8 are read as one
+    character each: text may stand between them. Text in two-byte characters is also
+    read without the zeros.
     """
     opened = set()
-    for lines in chain(_wrapped_runs(layer.text), ([m.span()] for m in BASE64.finditer(layer.text))):
+    runs = chain(_wrapped_runs(layer.text), ([m.span()] for m in BASE64.finditer(layer.text)))
+    for lines in ([(run[0][0] + skip, run[0][1]), *run[1:]] for run in runs for skip in range(min(4, run[0][1] - run[0][0]))):
         if len(lines) == 1 and lines[0][0] in opened:
             continue
         run = "".join(layer.text[a:b] for a, b in lines).replace("-", "+").replace("_", "/")
         run = run[: len(run) - (len(run) % 4 == 1)]
-        data = binascii.a2b_base64(run + "=" * (-len(run) % 4))
-        packed, depth = False, layer.depth
-        while True:
-            inner, closed = _unpack(data)
-            if closed:
-                yield None, True
-            if inner is None or inner == data:
-                break
-            data, packed, depth = inner, True, depth + 1
-        if packed:
-            opened.add(lines[0][0])
-        if not data:
-            continue
-        try:
-            text, wide = data.decode("utf-8"), True
-        except UnicodeDecodeError:
-            text, wide = data.decode("latin-1"), False
-        first, last = layer.span(lines[0][0], lines[-1][1])
-        if packed or layer.start is not None:
-            start, end = np.full(len(text), first), np.full(len(text), last)
-        else:
-            width = np.ones(len(text), np.int64)
-            if wide:
-                size = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-                width += (size > 0x7F).astype(np.int64) + (size > 0x7FF) + (size > 0xFFFF)
-            after = np.cumsum(width)
-            at = np.concatenate([np.arange(a, b) for a, b in lines])
-            start = at[(after - width) // 3 * 4]
-            end = at[np.minimum((after - 1) // 3 * 4 + 3, len(at) - 1)] + 1
-        yield Layer(text, start, end, depth + 1, (first, last)), False
+        decoded = binascii.a2b_base64(run + "=" * (-len(run) % 4))
+        at = np.concatenate([np.arange(a, b) for a, b in lines])
+        # Packed data may also begin behind other bytes.
+        inside = PACKED.search(decoded, 1)
+        for skipped in (0, inside.start()) if inside else (0,):
+            data, packed, depth = decoded[skipped:], False, layer.depth
+            while True:
+                inner, closed = _unpack(data)
+                if closed:
+                    yield None, True
+                if inner is None or inner == data:
+                    break
+                data, packed, depth = inner, True, depth + 1
+            if packed:
+                opened.add(lines[0][0])
+            if not data or skipped and not packed:
+                continue
+            try:
+                text, wide = data.decode("utf-8"), True
+            except UnicodeDecodeError:
+                text, wide = data.decode("latin-1"), False
+            first, last = layer.span(at[skipped // 3 * 4], lines[-1][1])
+            if packed or layer.start is not None:
+                start, end = np.full(len(text), first), np.full(len(text), last)
+            else:
+                width = np.ones(len(text), np.int64)
+                if wide:
+                    size = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+                    width += (size > 0x7F).astype(np.int64) + (size > 0x7FF) + (size > 0xFFFF)
+                after = np.cumsum(width)
+                start = at[(after - width) // 3 * 4]
+                end = at[np.minimum((after - 1) // 3 * 4 + 3, len(at) - 1)] + 1
+            yield Layer(text, start, end, depth + 1, (first, last)), False
+            if TWO_BYTE_TEXT.search(text):
+                own = np.frombuffer(text.encode("utf-32-le"), np.uint32) != 0
+                yield Layer(text.replace("\0", ""), start[own], end[own], depth + 1, (first, last)), False
 
 
 def scan(text: str) -> tuple[list[tuple[int, int, int, int]], int]:
