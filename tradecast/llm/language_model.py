@@ -118,17 +118,24 @@ def score_texts(docs: DataFrame, model: Model, key: str = "doc_id", text: str =
     read.
     """
     own = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("mark")).alias("doc"), F.col(text).alias("text"))
-    # Equal rows are scored once and meet their result again at the end.
-    found = pair_counts(own.select("doc.key", "doc.mark", "text"), ["key", "mark"], "text").groupBy(
-        "key", "mark", "context", "word").agg(F.max("n").alias("n"))
-    found = (found.join(model.pairs.withColumnRenamed("p", "seen"), ["context", "word"], "left")
+    found = pair_counts(own.select("doc.key", "doc.mark", "text"), ["key", "mark"], "text")
+    # Each distinct pair is rated once, so the pairs of all texts go through one join.
+    rated = (found.select("context", "word").distinct()
+             .join(model.pairs.withColumnRenamed("p", "seen"), ["context", "word"], "left")
              .join(model.words, "word", "left").join(model.contexts, "context", "left"))
     alone = F.coalesce("p", F.lit(model.unknown))
     chance = F.coalesce("seen", F.coalesce("weight", F.lit(1.0)) * alone)
     base = (F.coalesce("c", F.lit(0)) + 0.5) / F.lit(model.tokens + 0.5 * (model.distinct + 1))
-    scores = found.groupBy(F.struct("key", "mark").alias("doc")).agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * F.log10(base)).alias("base_score"), F.sum(F.col("n") * F.log10(chance)).alias("score"))
+    rated = saved(rated.select("context", "word", F.coalesce(F.col("c") > 0, F.lit(False)).alias("known"),
+                               F.log10(base).alias("base"), F.log10(chance).alias("chance")), "rated-pairs")
+    sums = found.join(rated, ["context", "word"]).groupBy(F.struct("key", "mark").alias("doc")).agg(
+        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("n") * F.col("base")).alias("base_score"), F.sum(F.col("n") * F.col("chance")).alias("score"))
+    # Equal rows were summed together; each has an equal share.
+    copies = own.groupBy("doc").agg(F.count("*").alias("copies"))
+    scores = sums.join(copies, "doc").select(
+        "doc", *[(F.col(c) / F.col("copies")).cast(t).alias(c) for c, t in (
+            ("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))])
     return own.select("doc").join(scores, "doc").select(
         F.col("doc.key").alias(key), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
