@@ -1,5 +1,7 @@
 """Ledger edits against a one-at-a-time replay, and import idempotency."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,12 @@ def test_import_rerun_appends_once(spark, sf0001, tmp_path):
         t.user_notifications.select("id"), "id", "left_anti")
     uploads = parsed.filter(F.col("status") == "ok").select("upload_id").distinct().count()
     assert new.count() == uploads
+
+
+def test_totals_too_large_for_saved_reports(spark):
+    requests = spark.createDataFrame([(1, Decimal("5.00"), Decimal("1100741541650.00")), (2, None, Decimal("7.00"))],
+                                     "request_no int, total_sales decimal(22,2), total_revenue decimal(28,2)")
+    existing = spark.createDataFrame([(40,)], "id long")
+    got = {r.id: (r.total_sales, r.total_revenue, r.avg_price) for r in ledger.save_reports(existing, requests, 3, "2026-01-02").collect()}
+    assert got == {41: (5, None, 0), 42: (0, 7, 0)}
+    assert [tuple(r) for r in ledger.oversized_totals(requests).collect()] == [(1, 5, Decimal("1100741541650.00"))]

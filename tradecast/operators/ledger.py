@@ -8,6 +8,9 @@ its runtime size allows, otherwise it is a shuffled join like any other.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -351,11 +354,22 @@ def conform_ledger(df: DataFrame, default_market: str) -> DataFrame:
     return df.select(*cols)
 
 
+REPORT_TOTALS = {"total_sales": "decimal(12,2)", "total_revenue": "decimal(14,2)", "avg_price": "decimal(10,2)"}
+
+
+def oversized_totals(requests: DataFrame) -> DataFrame:
+    """Report summaries with a total that its stored column cannot hold, whole, by ``request_no``."""
+    given = [c for c in REPORT_TOTALS if c in requests.columns]
+    too_large = [F.col(c).isNotNull() & F.col(c).try_cast(REPORT_TOTALS[c]).isNull() for c in given]
+    return requests.where(reduce(or_, too_large, F.lit(False))).select("request_no", *given)
+
+
 def save_reports(existing: DataFrame, requests: DataFrame, requester: int, as_of) -> DataFrame:
     """New saved-report rows from caller-supplied summaries, with declared defaults.
 
     ``requests`` has ``request_no`` (the order of the batch) and any of the
-    report columns. New ids follow the largest existing id.
+    report columns. New ids follow the largest existing id. A total too large
+    for its stored column stays empty; ``oversized_totals`` has it whole.
     """
     as_of_d = F.lit(as_of).cast("date")
     base = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
@@ -363,15 +377,18 @@ def save_reports(existing: DataFrame, requests: DataFrame, requester: int, as_of
     def given(c, dtype):
         return F.col(c).cast(dtype) if c in requests.columns else F.lit(None).cast(dtype)
 
+    def total(c):
+        zero = F.lit(0).cast(REPORT_TOTALS[c])
+        value = F.when(F.col(c).isNull(), zero).otherwise(F.col(c).try_cast(REPORT_TOTALS[c])) if c in requests.columns else zero
+        return value.alias(c)
+
     return (requests.crossJoin(F.broadcast(base)).select(
         F.coalesce(given("report_name", "string"), F.concat(F.lit("Report "), F.date_format(as_of_d, "yyyy-MM-dd")))
         .alias("report_name"),
         F.coalesce(given("report_type", "string"), F.lit("monthly")).alias("report_type"),
         F.coalesce(given("period_start", "date"), F.trunc(as_of_d, "month")).alias("period_start"),
         F.coalesce(given("period_end", "date"), F.last_day(as_of_d)).alias("period_end"),
-        F.coalesce(given("total_sales", "decimal(12,2)"), F.lit(0).cast("decimal(12,2)")).alias("total_sales"),
-        F.coalesce(given("total_revenue", "decimal(14,2)"), F.lit(0).cast("decimal(14,2)")).alias("total_revenue"),
-        F.coalesce(given("avg_price", "decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("avg_price"),
+        *map(total, REPORT_TOTALS),
         F.lit(requester).cast("bigint").alias("generated_by"),
         (F.col("_base") + F.col("request_no")).cast("bigint").alias("id"),
     ))
