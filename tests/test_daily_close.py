@@ -78,7 +78,17 @@ def test_ids_never_meet(spark):
     top = spark.range(1).select(derived_id("csv", F.lit((1 << 29) - 1), F.lit((1 << 29) - 1)).alias("id")).first()[0]
     assert top < spark.range(1).select(derived_id("receipt", F.lit(0)).alias("id")).first()[0]
     with pytest.raises(Exception, match="out of range"):
-        spark.range(1).select(derived_id("csv", F.lit(1 << 29), F.lit(1))).collect()
+        spark.range(1).select(derived_id("csv", F.lit(1 << 48), F.lit(1))).collect()
+
+
+def test_ids_of_large_uploads_never_meet(spark):
+    edges = [0, 1, 2, *(n + d for n in (1 << 11, 1 << 16, 1 << 22, 1 << 28) for d in (-1, 0))]
+    uploads = [(1 << bits) + d for bits in (29, 30, 37, 43) for d in (-1, 0)] + [(1 << 48) - 1]
+    limits = {11: 48, 16: 43, 22: 37, 29: 30}
+    pairs = [(u, n) for u in uploads for n in edges if any(n < 1 << part and u < 1 << whole for part, whole in limits.items())]
+    rows = spark.createDataFrame(pairs, "upload long, line long")
+    ids = [r[0] for r in rows.select(derived_id("csv", F.col("upload"), F.col("line"))).collect()]
+    assert len(set(ids)) == len(pairs) > 60 and min(ids) >= FIRST
 
 
 @pytest.mark.parametrize(("line", "status", "price"), [

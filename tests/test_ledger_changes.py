@@ -1,11 +1,12 @@
 """Ledger edits against a one-at-a-time replay, and import idempotency."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tradecast import jobs
+from tradecast import jobs, schemas
 from tradecast.operators import ledger
 from tradecast.schemas import BUSINESS_FIELDS, LEDGER_COLUMNS
 from tradecast.sources.tables import Tables
@@ -69,6 +70,14 @@ def test_import_rerun_appends_once(spark, sf0001, tmp_path):
     assert new.count() == uploads
 
 
+def test_uploads_with_large_numbers(spark):
+    lines = [(5_000_000_000, "f", n, "2026-01-02,5,7.50,M,brown", 3, dt.datetime(2026, 1, 3)) for n in (1, 2, 3)]
+    lines += [(5_000_000_001, *row[1:]) for row in lines]
+    parsed = ledger.parse_import_lines(spark.createDataFrame(lines, schemas.IMPORT_LINES))
+    rows, notices = ledger.imported_rows(parsed), ledger.import_notices(parsed)
+    assert rows.select("id").distinct().count() == 4 and notices.select("id").distinct().count() == 2
+
+
 def test_totals_too_large_for_saved_reports(spark):
     requests = spark.createDataFrame([(1, Decimal("5.00"), Decimal("1100741541650.00")), (2, None, Decimal("7.00"))],
                                      "request_no int, total_sales decimal(22,2), total_revenue decimal(28,2)")
