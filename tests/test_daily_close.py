@@ -109,3 +109,13 @@ def test_receipt_amounts_are_rounded_once(spark):
     scans = spark.createDataFrame([(1, 2, dt.datetime(2026, 1, 3), "f", 9, b"", "2026-01-02 10 kg price 1.0049999", None, None)],
                                   schemas.RECEIPT_SCANS)
     assert receipts.to_ledger_rows(receipts.extract_fields(scans), scans, "m").first().price_per_kg == Decimal("1.00")
+
+
+def test_close_takes_uploads_with_large_numbers(spark, folders, sf0001, tmp_path):
+    for name in ("sugar_sales", "import_lines", "receipt_scans", "sale_entries", "ledger_edits", "app_users"):
+        table = getattr(Tables(spark, sf0001), name)
+        if name == "import_lines":
+            table = table.withColumn("upload_id", F.col("upload_id") + 10**12)
+        table.write.parquet(f"{tmp_path}/large/{name}.parquet")
+    got = jobs.close_ledger_day(spark, f"{tmp_path}/large").collect()
+    assert got == jobs.close_ledger_day(spark, sf0001).collect()
