@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tradecast.llm import repeats
 from tradecast.llm.repeats import open_prefixes, remove_repeats
 
 
@@ -60,3 +61,12 @@ def test_equal_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "é" * 150)] * 2, "doc_id long, text string")
     assert [(r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect()] == [(300, 300)] * 2
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_unique_text_is_not_stored(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, "".join(rng.choices("abcdefgh", k=3000))) for i in range(20)], "doc_id long, text string")
+    stored, keep = [], repeats.saved
+    monkeypatch.setattr(repeats, "saved", lambda df, name: stored.append(keep(df, name)) or stored[-1])
+    assert [r.n_removed for r in remove_repeats(docs).collect()] == [0] * 20
+    assert stored and sum(t.count() for t in stored) == 0

@@ -3,10 +3,10 @@
 Every stretch of ``length`` bytes is filed under the smallest hash inside it, so
 equal stretches meet under the same hash wherever they stand. Neighbouring
 stretches with the same hash form a piece. Pieces that occur twice as a whole
-are repeats; where different pieces share a hash, a Burrows-Wheeler transform of
-their bytes finds the stretches they have in common: intervals are extended
-backwards, breadth first, which gives the common prefixes of neighbouring
-suffixes by increasing length, and what is still open at ``length`` repeats.
+are repeats; where different pieces share a hash, their suffixes are sorted by the
+first bytes, twice as many in each pass, up to ``length``: suffixes that are still
+equal then start with a stretch that repeats. Most text is unique, so hashes are
+counted first and only pieces whose hash occurs again are stored.
 """
 
 from __future__ import annotations
@@ -71,43 +71,40 @@ def _pieces(words: Words, length: int) -> tuple[np.ndarray, ...]:
             digest.view(np.int64), np.logical_or.reduceat(again, begin))
 
 
+def _classes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the keys that occur more than once, and a number per key, the same for equal ones."""
+    order = np.argsort(keys)
+    new = np.diff(keys[order], prepend=-1) != 0
+    number = np.cumsum(new)
+    shared = ~(new & np.append(new[1:], True))
+    return order[shared], number[shared]
+
+
 def open_prefixes(pieces: list[bytes], length: int) -> list[np.ndarray]:
     """For each piece, which of its ``length``-byte stretches stand anywhere else in the pieces."""
     sizes = np.array([len(p) for p in pieces])
-    ends = np.cumsum(sizes + 1) - 1
-    symbols = np.zeros(ends[-1] + 1, np.int64)
-    inside = np.ones(len(symbols), bool)
-    inside[ends] = False
-    symbols[inside] = np.frombuffer(b"".join(pieces), np.uint8)
-    symbols[ends] = 256 + np.arange(len(pieces))
-    rank, step = symbols, 1
-    while step < length:
-        after = np.concatenate((rank[step:], np.full(step, -1))) + 1
-        rank = np.unique(rank * (after.max() + 1) + after, return_inverse=True)[1]
-        step *= 2
-    suffixes = np.argsort(rank, kind="stable")
-    before = symbols[suffixes - 1]
-
-    firsts = np.concatenate(([0], np.cumsum(np.bincount(symbols))))
-    common = np.full(len(symbols) + 1, -1)
-    used = np.flatnonzero(np.diff(firsts))
-    low, high = firsts[used], firsts[used + 1]
-    common[0], common[high] = 0, 0
-    places = {int(c): np.flatnonzero(before == c) for c in used if c < 256}
-    for shared in range(1, length):
-        found = []
-        for c, own in places.items():
-            a, b = firsts[c] + np.searchsorted(own, low), firsts[c] + np.searchsorted(own, high)
-            new = (b > a) & (common[b] < 0)
-            common[b[new]] = shared
-            found.append((a[new], b[new]))
-        low, high = (np.concatenate(x) for x in zip(*found, strict=True))
-        if not len(low):
+    ends = np.cumsum(sizes)
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    room = np.repeat(ends, sizes) - np.arange(len(data))
+    width = min(length, 7)
+    keys = np.zeros(len(data), np.int64)
+    for k in range(width):
+        keys[: len(data) - k] += data[k:].astype(np.int64) << (8 * k)
+    at = np.flatnonzero(room >= width)
+    while True:
+        own, number = _classes(keys[at])
+        at = at[own]
+        rank = np.zeros(len(data), np.int64)
+        rank[at] = number
+        if width == length:
             break
-    still = np.flatnonzero(common[:-1] < 0)
-    twice = np.zeros(len(symbols), bool)
-    twice[suffixes[still]] = twice[suffixes[still - 1]] = True
-    return [twice[e - n : e - length + 1] for e, n in zip(ends, sizes, strict=True)]
+        # A longer string that repeats starts with one that repeats and ends with one, so all others are left out.
+        step = min(width, length - width)
+        at = np.sort(at[room[at] >= width + step])
+        at = at[rank[at + step] > 0]
+        keys[at] = rank[at] * (len(data) + 1) + rank[at + step]
+        width += step
+    return [rank[e - n : e - length + 1] > 0 for e, n in zip(ends, sizes, strict=True)]
 
 
 def _shared_stretches(pieces: DataFrame, length: int) -> DataFrame:
@@ -158,7 +155,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     doc_type = own.schema["doc"].dataType.simpleString()
     pieces = own.mapInArrow(cut, f"doc {doc_type}, start long, count long, anchor long, digest long, again boolean")
-    pieces = saved(pieces, "pieces")
+    anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+    anchors = saved(anchors.where((F.col("n") > 1) | F.col("again")).select("anchor"), "anchors")
+    pieces = saved(pieces.join(anchors, "anchor", "left_semi"), "pieces")
     kinds = pieces.groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "start", "count")).alias("one"), F.max("again").alias("again"))
     kinds = saved(kinds, "kinds")
@@ -169,11 +168,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     # A piece that already occurs twice still shows the others what they share with it; equal rows repeat it, rightly.
     wanted = own.join(wanted, "doc").withColumn(
         "data", F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, (F.col("count") + length - 1).cast("int")))
-    shared = _shared_stretches(wanted, length)
+    shared = saved(_shared_stretches(wanted, length), "shared")
     inner = pieces.join(shared.withColumnRenamed("count", "some"), ["anchor", "digest"]).select(
         "doc", (F.col("start") + F.col("skip")).alias("start"), F.col("some").alias("count"))
     whole = pieces.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("doc", "start", "count")
     runs = inner.unionByName(whole).distinct().groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    runs = saved(runs, "runs")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
