@@ -32,3 +32,13 @@ def test_forecasts_fit_and_keep_a_baseline(spark, sf0001, no_model, monkeypatch)
     assert first and {r.model_used for r in first} == {"linear_regression"}
     monkeypatch.setattr(jobs.training, "fit_baseline", None)
     assert sorted(jobs.forecast_demand(spark, sf0001).where("status = 'ok'").collect()) == sorted(first)
+
+
+def test_baseline_reads_the_ledger_once(spark, sf0001, no_model, monkeypatch):
+    def fit(daily):
+        raise Fitted(*daily.inputFiles())
+
+    monkeypatch.setattr(jobs.training, "fit_baseline", fit)
+    with pytest.raises(Fitted) as seen:
+        jobs.forecast_demand(spark, sf0001)
+    assert seen.value.args and not any(sf0001 in f for f in seen.value.args)
