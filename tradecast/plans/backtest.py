@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradecast.functions.columns import market_key
 from tradecast.functions.rules import floored_demand
 from tradecast.operators.serving import LOOKBACK_DAYS, MIN_REAL_DAYS, _bucket, features_from_history
+from tradecast.session import run_folder, write_snapshot
 
 
 def targets(spark, start, end, step_days: int) -> DataFrame:
@@ -47,6 +48,8 @@ def backtest(sales: DataFrame, scorer, start, end, step_days: int = 7, lookback:
             .agg(F.sum("q").cast("double").alias("qty"), (F.sum("ps").cast("double") / F.sum("pn")).alias("price")))
     feats = features_from_history(hist).drop("target_date").filter(F.col("real_days") >= MIN_REAL_DAYS)
     feats = feats.withColumn("price", F.col("_last_price")).withColumn("price_change", F.lit(0.0))
+    # Stored, since both the scores and the result need them.
+    feats = write_snapshot(feats, f"{run_folder(spark, 'backtest')}/features")
     scored = scorer(feats)
     keys = req.select("request_id", "market_key", "product_type", "target_date").distinct()
     actual = keyed.groupBy(F.col("market_key").alias("_am"), F.col("product_type").alias("_ap"),
