@@ -7,7 +7,11 @@ from tradecast.llm.tables import saved
 
 def test_shuffle_files_are_freed(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-    files = lambda: {disk.getAllFiles().apply(i).getName() for i in range(disk.getAllFiles().size())}
+
+    def files():
+        found = disk.getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size())}
+
     before = files()
     table = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "sevenths")
     assert not [f for f in files() - before if f.startswith("shuffle_")]
