@@ -85,3 +85,23 @@ def test_totals_too_large_for_saved_reports(spark):
     got = {r.id: (r.total_sales, r.total_revenue, r.avg_price) for r in ledger.save_reports(existing, requests, 3, "2026-01-02").collect()}
     assert got == {41: (5, None, 0), 42: (0, 7, 0)}
     assert [tuple(r) for r in ledger.oversized_totals(requests).collect()] == [(1, 5, Decimal("1100741541650.00"))]
+
+
+def test_requests_by_recommendation_are_not_shuffled_again(spark):
+    recs = spark.createDataFrame([(1, 10, False, None), (2, 20, False, None)],
+                                 "id long, prediction_id long, is_acknowledged boolean, acknowledged_at timestamp")
+    preds = spark.createDataFrame([(10, 7), (20, 8)], "id long, predicted_by long")
+    users = spark.createDataFrame([(7, "trader"), (8, "trader")], "id long, role string")
+    at = dt.datetime(2026, 1, 3)
+    requests = spark.createDataFrame([(1, 7, at), (2, 7, at), (3, 7, at)], "recommendation_id long, viewer_id long, at timestamp")
+    requests = requests.repartition("recommendation_id")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = ledger.acknowledge(recs, preds, users, requests)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert {r.id: r.is_acknowledged for r in new.collect()} == {1: True, 2: False}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "hashpartitioning(recommendation_id" in plan and "hashpartitioning(viewer_id" not in plan
+    assert "ShuffledHashJoin [recommendation_id" in plan

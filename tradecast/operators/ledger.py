@@ -234,13 +234,15 @@ def acknowledge(recs: DataFrame, preds: DataFrame, users: DataFrame, requests: D
     """Recommendations after a batch of acknowledge requests (viewer_id, recommendation_id, at).
 
     A request counts when the viewer is an admin or owns the parent
-    prediction; the latest counted request's time wins.
+    prediction; the latest counted request's time wins. Owners and admins are
+    looked up where the requests are, so requests dealt out by recommendation
+    are neither shuffled nor sorted.
     """
     owner = (recs.select(F.col("id").alias("recommendation_id"), "prediction_id")
              .join(preds.select(F.col("id").alias("prediction_id"), F.col("predicted_by").alias("_owner")),
                    "prediction_id", "left"))
     admins = users.filter(F.col("role") == "admin").select(F.col("id").alias("viewer_id"), F.lit(True).alias("_admin"))
-    allowed = (requests.join(owner, "recommendation_id", "inner").join(admins, "viewer_id", "left")
+    allowed = (requests.join(owner.hint("shuffle_hash"), "recommendation_id", "inner").join(F.broadcast(admins), "viewer_id", "left")
                .filter(F.coalesce(F.col("_admin"), F.lit(False)) | (F.col("viewer_id") == F.col("_owner")))
                .groupBy("recommendation_id").agg(F.max("at").alias("_at")))
     j = recs.join(allowed, recs.id == allowed.recommendation_id, "left")
