@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradecast.llm.graph import components
-from tradecast.llm.tables import saved
+from tradecast.llm.tables import saved, small_batches
 from tradecast.llm.words import mix, shingle_sets, words_of
 
 THRESHOLD_PCT = 75
@@ -226,7 +226,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return (100 + threshold) * most >= threshold * (F.col(f"{x}size") + F.col(f"{y}size"))
 
     def link(pairs: DataFrame) -> DataFrame:
-        return saved(_linked(pairs, docs, text, threshold), "links")
+        # Every row holds two whole shingle sets.
+        with small_batches(spark):
+            return saved(_linked(pairs, docs, text, threshold), "links")
 
     def grouped(groups: DataFrame) -> DataFrame:
         """The index lists that still hold nodes of several components."""
