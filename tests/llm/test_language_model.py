@@ -2,10 +2,13 @@
 
 import math
 import random
+from pathlib import Path
 
 import pytest
 
-from tradecast.llm.language_model import discounts, score_texts, train
+from tradecast.llm import language_model
+from tradecast.llm.language_model import END, START, discounts, score_texts, train
+from tradecast.session import work_root
 
 
 def test_probabilities_sum_to_one_and_scores_follow(spark):
@@ -33,6 +36,29 @@ def test_probabilities_sum_to_one_and_scores_follow(spark):
     assert score_texts(docs.limit(0), model).count() == 0
 
 
+def test_scores_come_from_the_tables_and_take_little_room(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 5000)
+    monkeypatch.setattr(language_model, "GROUP_TOKENS", 20000)
+    rng = random.Random(2)
+    texts = [" ".join(f"word{rng.randrange(3000)}" for _ in range(400)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    root = Path(work_root(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in root.glob("tradecast/llm/**/*.parquet"))
+    before = size()
+    model = train(docs.where("doc_id < 200"))
+    scores = {r.doc_id: r.score for r in score_texts(docs, model).collect()}
+    # Nearly every pair is a new one; a stored row for each would take several times the texts.
+    assert size() - before < 2 * sum(map(len, texts))
+
+    pairs = {(r.context, r.word): r.p for r in model.pairs.collect()}
+    weights = {r.context: r.weight for r in model.contexts.collect()}
+    alone = {r.word: r.p for r in model.words.collect()}
+    tokens = language_model._pair_rows(docs.where("doc_id = 250"), "text").collect()
+    assert {START} <= {r.context for r in tokens} and {END} <= {r.word for r in tokens}
+    chance = lambda r: pairs.get((r.context, r.word)) or weights.get(r.context, 1) * alone.get(r.word, model.unknown)
+    assert math.isclose(scores[250], sum(r.c * math.log10(chance(r)) for r in tokens))
+
+
 @pytest.mark.parametrize("spectrum", [{}, {1: 5}, {r: 1000 // r**2 for r in range(1, 9)}, {r: 7 for r in range(1, 9)}])
 def test_discounts_leave_something(spectrum):
     assert all(0 < d < 1 for d in discounts(spectrum))
